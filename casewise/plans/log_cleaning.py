@@ -154,3 +154,23 @@ SELECT CAST(count(*) AS BIGINT) AS total_logs,
        round(coalesce(avg(response_time), 0), 2) AS avg_response_time
 FROM ({CLEAN_LOG_FILES_SQL}) WHERE "timestamp" >= TIMESTAMP '2025-07-02 00:00:00'
 """
+
+_FILE_DAY = ("TRY_CAST(nullif(regexp_extract(regexp_extract(object_key, '[^/]*$'), "
+             "'\\d{4}-\\d{2}-\\d{2}'), '') AS DATE)")
+
+LAND_LOG_DAYS_SQL = f"""
+SELECT day, object_key AS source_file, record FROM (
+  SELECT {_FILE_DAY} AS day, l.object_key, trim(u.p, {_WS}) AS record
+  FROM {_LATEST} AS l, unnest(string_split(l.content, '---')) AS u(p))
+WHERE record <> ''
+  AND day > (SELECT last_day FROM ingest_cursor WHERE dataset = 'support-logs')
+  AND day <= DATE '2025-07-31'
+"""
+
+APPEND_CLEANED_LOGS_SQL = f"""
+SELECT * FROM support_logs
+UNION ALL
+SELECT "timestamp", log_level, component, ticket_id, session_id, ip, response_time, cpu, event_type, error,
+       user_agent, message, debug
+FROM ({CLEAN_LOG_FILES_SQL})
+"""
