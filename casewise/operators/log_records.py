@@ -42,6 +42,7 @@ LOG_RECORD_PATTERN = (
 )
 RECORD_FIELDS = LOG_COLUMNS + ["trace_id"]
 
+
 # Whole-value, case-sensitive repair of misspelt log levels.
 LOG_LEVEL_REPAIRS = {"INF0": "INFO", "DEBG": "DEBUG", "warnING": "WARNING", "EROR": "ERROR"}
 
@@ -76,9 +77,13 @@ def parse_log_records(df: DataFrame, record: str = "record", keep: list[str] | N
     Values stay text; an empty capture (an empty IP, say) stays ''.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != record]
-    fields = [F.regexp_extract(record, LOG_RECORD_PATTERN, i + 1).alias(name)
-              for i, name in enumerate(RECORD_FIELDS)]
-    return df.where(matches_record(record)).select(*keep, *fields)
+    return df.where(matches_record(record)).select(*keep, *record_fields(F.col(record)))
+
+
+def record_fields(record: Column) -> list[Column]:
+    """The 14 captured texts of a record that matches the grammar, as named columns."""
+    return [F.regexp_extract(record, LOG_RECORD_PATTERN, i + 1).alias(name)
+            for i, name in enumerate(RECORD_FIELDS)]
 
 
 def cast_log_types(df: DataFrame) -> DataFrame:
@@ -137,15 +142,34 @@ def dedup_per_file(df: DataFrame, source_col: str = "source_file") -> DataFrame:
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """Per object key, the upload with the latest ``uploaded_at`` (ties: larger file_id).
 
-    The choice is made on the small metadata columns only (a partial aggregate,
-    so a key uploaded very often costs nothing extra); the uploads themselves
-    are then kept by a semi-join on file_id, which adaptive execution turns into
-    a broadcast join when the chosen ids are small at run time.
+    The choice is made on the metadata columns only: a partial aggregate
+    picks each key's latest upload, and the uploads it supersedes (re-uploads,
+    usually few) are removed by an anti-join on file_id. Adaptive execution
+    broadcasts that small set when its measured size allows, so the file
+    contents are never shuffled; a large set falls back to a shuffled join.
+    """
+    meta = uploads.select("object_key", "uploaded_at", "file_id")
+    latest = (meta.groupBy("object_key")
+              .agg(F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("latest_id")))
+    superseded = (meta.join(latest, "object_key")
+                  .where(F.col("file_id") != F.col("latest_id"))
+                  .select("file_id"))
+    return uploads.join(superseded, on="file_id", how="left_anti")
+
+
+def spread_uploads(uploads: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """Spread a small upload table over the cores before per-record work.
+
+    A table of a few large rows can be stored as one split, which would put
+    all parsing in one task. Only when the scan has fewer splits than
+    ``min_splits`` (default: the session's parallelism) are the rows
+    hash-distributed by file_id; a large input keeps its own splits.
     """
-    chosen = (uploads.select("object_key", "uploaded_at", "file_id")
-              .groupBy("object_key")
-              .agg(F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id")))
-    return uploads.join(chosen, on="file_id", how="left_semi")
+    sc = uploads.sparkSession.sparkContext
+    target = min_splits or sc.defaultParallelism
+    if uploads.rdd.getNumPartitions() >= target:
+        return uploads
+    return uploads.repartition(target, "file_id")
 
 
 def clean_log_records(records: DataFrame, source_col: str = "source_file") -> DataFrame:
@@ -187,10 +211,12 @@ def log_cleaning_audit(uploads: DataFrame) -> DataFrame:
         F.col("object_key").alias("source_file"),
         F.explode_outer(record_pieces(F.col("content"))).alias("record"),
     )
-    matched = F.col("record").isNotNull() & matches_record()
-    fields = {name: F.when(matched, F.regexp_extract("record", LOG_RECORD_PATTERN, i + 1))
-              for i, name in enumerate(RECORD_FIELDS) if name != "trace_id"}
-    typed = cast_log_types(pieces.withColumns(fields))
+    parsed = pieces.withColumn("matched", F.col("record").isNotNull() & matches_record())
+    typed = cast_log_types(parsed.select(
+        "source_file", "record", "matched",
+        *[F.when(F.col("matched"), c).alias(name)
+          for name, c in zip(RECORD_FIELDS, record_fields(F.col("record"))) if name != "trace_id"]))
+    matched = F.col("matched")
     classified = typed.withColumn(
         "outcome",
         F.when(F.col("record").isNull(), F.lit(None))

@@ -19,6 +19,11 @@ from casewise.sources.sinks import parquet_source_sink, read_cleaned_logs
 from casewise.sources.tables import read_table
 
 
+def read_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log_files table, spread over the cores when it is stored in fewer splits."""
+    return lr.spread_uploads(read_table(spark, tables_dir, "log_files"))
+
+
 def clean_log_files(uploads: DataFrame) -> DataFrame:
     """Cleaned rows of the latest upload of every object key, with ``source_file``."""
     return lr.clean_logs(lr.latest_uploads(uploads)).select(*CLEANED_LOGS.fieldNames())
@@ -32,13 +37,13 @@ def write_cleaned_logs(cleaned: DataFrame, out_path: str) -> None:
 def run_clean_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean every raw log file, write per-file Parquet, and read the result back."""
     out = work_dir(spark, "clean-log-files")
-    write_cleaned_logs(clean_log_files(read_table(spark, tables_dir, "log_files")), out)
+    write_cleaned_logs(clean_log_files(read_uploads(spark, tables_dir)), out)
     return read_cleaned_logs(spark, out)
 
 
 def run_split_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record pieces of every upload: file_id, object_key, piece_no, record."""
-    uploads = read_table(spark, tables_dir, "log_files")
+    uploads = read_uploads(spark, tables_dir)
     return lr.split_records(uploads, keep=["file_id", "object_key"])
 
 
@@ -49,12 +54,12 @@ def parsed_pieces(uploads: DataFrame) -> DataFrame:
 
 def run_parse_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 14 captured text fields of every matching piece of every upload."""
-    return parsed_pieces(read_table(spark, tables_dir, "log_files"))
+    return parsed_pieces(read_uploads(spark, tables_dir))
 
 
 def run_fix_log_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each raw level spelling among matching records is repaired, with counts."""
-    uploads = read_table(spark, tables_dir, "log_files")
+    uploads = read_uploads(spark, tables_dir)
     pieces = uploads.select(F.explode(lr.record_pieces(F.col("content"))).alias("record"))
     levels = pieces.where(lr.matches_record()).select(
         F.regexp_extract("record", lr.LOG_RECORD_PATTERN, 2).alias("log_level"))
@@ -63,7 +68,7 @@ def run_fix_log_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_log_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file of the latest uploads: malformed, negative, duplicate and kept records."""
-    uploads = lr.latest_uploads(read_table(spark, tables_dir, "log_files"))
+    uploads = lr.latest_uploads(read_uploads(spark, tables_dir))
     return lr.log_cleaning_audit(uploads)
 
 
@@ -75,7 +80,7 @@ def raw_logs_to_kpis(uploads: DataFrame, days: int = 30, as_of: dt.date | str |
 
 def run_raw_logs_to_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log KPIs straight from the raw files, lookback 30 days before 2025-08-01."""
-    return raw_logs_to_kpis(read_table(spark, tables_dir, "log_files"), 30, dt.date(2025, 8, 1))
+    return raw_logs_to_kpis(read_uploads(spark, tables_dir), 30, dt.date(2025, 8, 1))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
