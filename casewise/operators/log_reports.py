@@ -6,8 +6,8 @@ stored text exactly; the error flag is a separate column and is not consulted.
 
 :func:`log_report` computes every section from one scan: a single
 grouping-sets aggregate (partial aggregation before the shuffle, so a ticket
-holding a large share of the rows costs one map-side hash entry), whose
-shuffle output every section reuses.
+holding a large share of the rows costs one map-side hash entry) whose small
+result is stored once and shaped into the sections.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions import lookback_cutoff, round_half_away
 from casewise.schemas import LOG_COLUMNS
+from casewise.session import materialize
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
 DEFAULT_DAYS = 30
@@ -236,8 +237,12 @@ def shape_log_report(groups: DataFrame, top_agents: int = 10, top_tickets: int =
 
 
 def log_report(logs: DataFrame, days: int = DEFAULT_DAYS, as_of: dt.date | str | None = None) -> DataFrame:
-    """The whole log report for one cutoff, flattened to (section, item, metric, value)."""
-    return shape_log_report(log_report_partials(lookback_filter(logs, days, as_of)))
+    """The whole log report for one cutoff, flattened to (section, item, metric, value).
+
+    One scan and one aggregation produce every section's figures; they are
+    stored once (one row per group) and each section is shaped from them.
+    """
+    return shape_log_report(materialize(log_report_partials(lookback_filter(logs, days, as_of))))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -5,8 +5,8 @@ exactly, and NULL values form their own group. Resolution minutes count the
 minute boundaries crossed between creation and resolution.
 
 :func:`ticket_groups` computes every grouped figure of the report in one scan
-(a grouping-sets aggregate); the report, the chart series and the agent table
-are all shaped from it.
+(a grouping-sets aggregate) whose small result is stored once; the report
+and the chart series are shaped from it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from casewise.functions import (
     round_half_away,
     round_half_up_whole,
 )
+from casewise.session import materialize
 
 
 def resolution_minutes() -> Column:
@@ -204,12 +205,13 @@ class TicketReport(NamedTuple):
 
 def ticket_report(tickets: DataFrame, n_recent: int = 100) -> TicketReport:
     """The whole ticket report from one input."""
-    return TicketReport(shape_ticket_report(ticket_groups(tickets)), recent_tickets(tickets, n_recent))
+    return TicketReport(shape_ticket_report(materialize(ticket_groups(tickets))),
+                        recent_tickets(tickets, n_recent))
 
 
 def ticket_chart_series(tickets: DataFrame) -> DataFrame:
     """Chart-ready (chart, label, value): counts per key and whole-minute resolution by category."""
-    groups = ticket_groups(tickets)
+    groups = materialize(ticket_groups(tickets))
     parts = []
     for chart, key in (("tickets_by_agent", "agent"), ("tickets_by_channel", "channel"),
                        ("tickets_by_priority", "priority"), ("tickets_by_status", "status")):

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast conversion from measured sizes), a UTC session
@@ -41,10 +41,12 @@ def build_session(app_name: str = "casewise", master: str | None = None,
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; a fresh local one is set only when none is configured."""
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -57,3 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/casewise/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder; return a frame over the stored result.
+
+    Used where several outputs derive from one small intermediate (a report's
+    grouped figures): the optimizer would otherwise specialise every branch
+    and rescan the input for each. The checkpoint is reliable storage, so the
+    result survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from casewise.operators import log_reports as lrep
 from casewise.operators import ticket_reports as trep
+from casewise.session import materialize
 
 REPORT_SCHEMA = "section string, item string, metric string, value double"
 
@@ -34,7 +35,7 @@ def _refresh(spark: SparkSession, partials: DataFrame, epoch_id: int, root: str,
     (partials.withColumn("batch_id", F.lit(epoch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{root}/partials/{name}"))
-    merged = merge(spark.read.parquet(f"{root}/partials/{name}").drop("batch_id"))
+    merged = materialize(merge(spark.read.parquet(f"{root}/partials/{name}").drop("batch_id")))
     shape(merged).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
 
 
