@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from casewise.operators import ticket_reports as tr
 from casewise.operators import tickets as tk
+from casewise.schemas import CLEANED_TICKETS
 from casewise.session import work_dir
 from casewise.sources.csv import csv_scan
 from casewise.sources.sinks import parquet_compact_sink
@@ -18,20 +20,32 @@ def clean_ticket_frame(spark: SparkSession, raw: DataFrame, out_path: str,
                        rules: list[tk.Rule] | None = None) -> DataFrame:
     """Clean raw tickets and write them as one snappy Parquet file (none if no rows).
 
-    The quality rules are evaluated from metrics observed during the write
-    (no second pass over the data), published to ``quality_path`` when given,
-    and returned. A failing rule never blocks the write.
+    The quality rules are evaluated from the row count observed during the
+    write (no second pass over the data), published to ``quality_path`` when
+    given, and returned. A failing rule never blocks the write.
     """
     cleaned = tk.clean_tickets(raw, fixed_schema=fixed_schema)
-    obs = Observation("ticket_quality")
-    observed = cleaned.observe(obs, F.count(F.lit(1)).alias("rows"))
-    parquet_compact_sink(observed, out_path, files=1, mode="append")
-    results = tk.quality_results(spark, len(cleaned.columns), obs.get["rows"], rules)
+    if cleaned.isEmpty():
+        rows = 0
+    else:
+        obs = Observation("ticket_quality")
+        parquet_compact_sink(cleaned.observe(obs, F.count(F.lit(1)).alias("rows")), out_path,
+                             files=1, mode="append")
+        rows = int(obs.get["rows"])
+    results = tk.quality_results(spark, len(cleaned.columns), rows, rules)
     if quality_path:
         results.write.mode("append").parquet(quality_path)
     return results
 
 
+def read_cleaned_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaning job's output; an empty nine-column frame when it wrote nothing."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], CLEANED_TICKETS)
+
+
 def clean_ticket_files(spark: SparkSession, raw_prefix: str, out_path: str,
                        quality_path: str | None = None) -> DataFrame:
     """Clean every raw ticket CSV under ``raw_prefix`` (recursively) into ``out_path``."""
@@ -43,7 +57,7 @@ def run_clean_ticket_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "clean-ticket-rows")
     clean_ticket_frame(spark, read_table(spark, tables_dir, "ticket_rows"), f"{out}/tickets",
                        quality_path=f"{out}/quality")
-    return spark.read.parquet(f"{out}/tickets")
+    return read_cleaned_tickets(spark, f"{out}/tickets")
 
 
 def run_apply_ticket_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,10 @@ REPORT_SCHEMA = "section string, item string, metric string, value double"
 
 def warehouse_rows(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """Stream of appended warehouse rows from Parquet files landing in ``folder``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    return (spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("recursiveFileLookup", True)
+            .parquet(folder))
 
 
 def _refresh(spark: SparkSession, partials: DataFrame, epoch_id: int, root: str, name: str,
@@ -35,7 +38,11 @@ def _refresh(spark: SparkSession, partials: DataFrame, epoch_id: int, root: str,
     (partials.withColumn("batch_id", F.lit(epoch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{root}/partials/{name}"))
-    merged = materialize(merge(spark.read.parquet(f"{root}/partials/{name}").drop("batch_id")))
+    try:
+        stored = spark.read.schema(partials.schema).parquet(f"{root}/partials/{name}")
+    except AnalysisException:
+        stored = spark.createDataFrame([], partials.schema)
+    merged = materialize(merge(stored))
     shape(merged).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
 
 
