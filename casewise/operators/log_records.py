@@ -216,9 +216,11 @@ def clean_logs(uploads: DataFrame) -> DataFrame:
 def log_cleaning_audit(uploads: DataFrame) -> DataFrame:
     """Per file: raw_records = malformed + negative + duplicates + kept.
 
-    Pieces are classified in one pass; the per-file distinct of the valid
-    pieces yields the kept count, so the law holds by construction. An empty
-    file keeps one placeholder row (``explode_outer``) and reports zeros.
+    Each piece is parsed once and classified. One aggregate counts the copies
+    of every (file, outcome, cleaned row) - the distinct valid rows of a file
+    are exactly its kept rows - and a small second aggregate per file adds
+    them up, so the law holds by construction. An empty file keeps one
+    placeholder row (``explode_outer``) and reports zeros.
     """
     pieces = uploads.select(
         F.col("object_key").alias("source_file"),
@@ -230,33 +232,29 @@ def log_cleaning_audit(uploads: DataFrame) -> DataFrame:
     typed = cast_log_types(parsed.select(
         "source_file", "record", "matched",
         *[F.col("g")[i].alias(name) for i, name in enumerate(RECORD_FIELDS) if name != "trace_id"]))
-    matched = F.col("matched")
-    classified = typed.withColumn(
-        "outcome",
-        F.when(F.col("record").isNull(), F.lit(None))
-        .when(~matched | F.col("cpu").isNull() | F.col("response_time").isNull(), "malformed")
-        .when(F.col("response_time") < 0, "negative")
-        .otherwise("valid"),
-    )
-    counts = classified.groupBy("source_file").agg(
-        F.count("record").alias("raw_records"),
-        F.count_if(F.col("outcome") == "malformed").alias("malformed"),
-        F.count_if(F.col("outcome") == "negative").alias("negative"),
-        F.count_if(F.col("outcome") == "valid").alias("valid"),
-    )
-    kept = (fix_log_levels(classified.where(F.col("outcome") == "valid"))
-            .select("source_file", *LOG_COLUMNS)
-            .transform(dedup_per_file)
-            .groupBy("source_file").agg(F.count("*").alias("kept")))
-    return (counts.join(kept, "source_file", "left")
-            .select(
-                "source_file",
-                F.col("raw_records").cast("long").alias("raw_records"),
-                F.col("malformed").cast("long").alias("malformed"),
-                F.col("negative").cast("long").alias("negative"),
-                (F.col("valid") - F.coalesce("kept", F.lit(0))).cast("long").alias("duplicates"),
-                F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
-            ))
+    outcome = (F.when(F.col("record").isNull(), F.lit(None))
+               .when(~F.col("matched") | F.col("cpu").isNull() | F.col("response_time").isNull(), "malformed")
+               .when(F.col("response_time") < 0, "negative")
+               .otherwise("valid"))
+    classified = fix_log_levels(typed.withColumn("outcome", outcome))
+    is_valid = F.col("outcome") == "valid"
+    copies = (classified
+              .select("source_file", "outcome", "record",
+                      *[F.when(is_valid, F.col(c)).alias(c) for c in LOG_COLUMNS])
+              .groupBy("source_file", "outcome", *LOG_COLUMNS)
+              .agg(F.count("record").alias("n")))
+    return (copies.groupBy("source_file").agg(
+                F.sum("n").alias("raw_records"),
+                F.sum(F.when(F.col("outcome") == "malformed", F.col("n")).otherwise(0)).alias("malformed"),
+                F.sum(F.when(F.col("outcome") == "negative", F.col("n")).otherwise(0)).alias("negative"),
+                F.sum(F.when(is_valid, F.col("n")).otherwise(0)).alias("valid"),
+                F.count_if(is_valid).alias("kept"))
+            .select("source_file",
+                    F.col("raw_records").cast("long").alias("raw_records"),
+                    F.col("malformed").cast("long").alias("malformed"),
+                    F.col("negative").cast("long").alias("negative"),
+                    (F.col("valid") - F.col("kept")).cast("long").alias("duplicates"),
+                    F.col("kept").cast("long").alias("kept")))
 
 
 def level_repair_counts(records: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:

@@ -179,3 +179,34 @@ SELECT "timestamp", log_level, component, ticket_id, session_id, ip, response_ti
        user_agent, message, debug
 FROM ({CLEAN_LOG_FILES_SQL})
 """
+
+_ROW = ("row(TRY_CAST(g.\"timestamp\" AS TIMESTAMP), " + _LEVEL_FIX.replace("log_level", "g.log_level")
+        + ", g.component, g.ticket_id, g.session_id, g.ip, rt, cpu, g.event_type, "
+          "CASE lower(g.error) WHEN 'true' THEN true WHEN 'false' THEN false END, g.user_agent, g.message, g.debug)")
+
+LOG_CLEANING_AUDIT_SQL = f"""
+WITH latest AS {_LATEST},
+pieces AS (
+  SELECT l.object_key AS source_file, trim(u.p, {_WS}) AS record
+  FROM latest AS l, unnest(string_split(l.content, '---')) AS u(p)),
+parsed AS (
+  SELECT source_file, regexp_matches(record, '{_PATTERN}') AS m,
+         regexp_extract(record, '{_PATTERN}', {_FIELDS}) AS g
+  FROM pieces WHERE record <> ''),
+typed AS (
+  SELECT source_file, g, TRY_CAST(g.response_time AS BIGINT) AS rt, TRY_CAST(g.cpu AS DOUBLE) AS cpu, m
+  FROM parsed),
+classified AS (
+  SELECT *, CASE WHEN NOT m OR cpu IS NULL OR rt IS NULL THEN 'malformed'
+                 WHEN rt < 0 THEN 'negative' ELSE 'valid' END AS outcome
+  FROM typed)
+SELECT k.object_key AS source_file,
+       CAST(count(c.outcome) AS BIGINT) AS raw_records,
+       CAST(count(*) FILTER (WHERE c.outcome = 'malformed') AS BIGINT) AS malformed,
+       CAST(count(*) FILTER (WHERE c.outcome = 'negative') AS BIGINT) AS negative,
+       CAST(count(*) FILTER (WHERE c.outcome = 'valid')
+            - count(DISTINCT CASE WHEN c.outcome = 'valid' THEN {_ROW} END) AS BIGINT) AS duplicates,
+       CAST(count(DISTINCT CASE WHEN c.outcome = 'valid' THEN {_ROW} END) AS BIGINT) AS kept
+FROM latest AS k LEFT JOIN classified AS c ON c.source_file = k.object_key
+GROUP BY k.object_key
+"""
