@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewise.functions import file_day
+from casewise.functions import file_day, minutes_between
 
 RAW_LOG_PREFIX = "support-logs/raw/"
 
@@ -172,6 +172,38 @@ def approx_distinct_sessions(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("ticket_id", rsd).alias("tickets")))
 
 
+def error_rate_by_component(logs: DataFrame) -> DataFrame:
+    """Per day and component: rows, error-flagged rows, ERROR-level rows and the flagged share.
+
+    The flag and the level are counted separately, since they disagree on
+    some rows; which service degrades first shows in the flagged share.
+    """
+    return (logs.where(F.col("timestamp").isNotNull())
+            .groupBy(F.to_date("timestamp").alias("day"), "component")
+            .agg(F.count("*").alias("rows"),
+                 F.count_if(F.col("error")).alias("flagged"),
+                 F.count_if(F.col("log_level") == "ERROR").alias("error_level"))
+            .withColumn("flagged_share", F.col("flagged") / F.col("rows")))
+
+
+def resolution_time_percentiles(tickets: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per issue category and priority: resolved rows and approximate p50 / p90 minutes.
+
+    Over rows with status 'Resolved' and a resolution time, minutes counted as
+    minute boundaries crossed. Quantile summaries merge map-side, so no group
+    is sorted in one task.
+    """
+    minutes = minutes_between(F.col("created_at"), F.col("resolved_at"))
+    q = F.percentile_approx(minutes, [0.5, 0.9], accuracy)
+    return (tickets.where((F.col("status") == "Resolved") & F.col("resolved_at").isNotNull()
+                          & F.col("created_at").isNotNull())
+            .groupBy("issue_category", "priority")
+            .agg(F.count("*").alias("n"), q.alias("q"))
+            .select("issue_category", "priority", "n",
+                    F.col("q")[0].cast("long").alias("p50_minutes"),
+                    F.col("q")[1].cast("long").alias("p90_minutes")))
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct combination of all columns (NULLs equal)."""
     return df.distinct()
@@ -247,3 +279,11 @@ LEFT JOIN (SELECT ticket_id, count(*) AS log_rows, count(*) FILTER (WHERE log_le
 """
 
 DEDUP_SUPPORT_LOGS_SQL = "SELECT DISTINCT * FROM support_logs"
+
+ERROR_RATE_BY_COMPONENT_SQL = """
+SELECT CAST("timestamp" AS DATE) AS day, component, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE error) AS BIGINT) AS flagged,
+       CAST(count(*) FILTER (WHERE log_level = 'ERROR') AS BIGINT) AS error_level,
+       count(*) FILTER (WHERE error) / count(*) AS flagged_share
+FROM support_logs WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+"""

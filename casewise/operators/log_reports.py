@@ -38,7 +38,8 @@ def lookback_filter(logs: DataFrame, days: int = DEFAULT_DAYS, as_of: dt.date |
     if as_of is None:
         as_of = dt.datetime.now(dt.timezone.utc).date()
     cutoff = lookback_cutoff(as_of, days)
-    return logs.where(F.col("timestamp") >= F.lit(cutoff).cast("timestamp_ntz"))
+    # Built from text so that neither the Python nor the session time zone shifts it.
+    return logs.where(F.col("timestamp") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def response_bucket(c: Column) -> Column:

@@ -57,3 +57,11 @@ def run_decode_object_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_route_events_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ro.route_events(read_table(spark, tables_dir, "object_events"),
                            read_table(spark, tables_dir, "load_routes"))
+
+
+def run_error_rate_by_component(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.error_rate_by_component(read_table(spark, tables_dir, "support_logs"))
+
+
+def run_resolution_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.resolution_time_percentiles(read_table(spark, tables_dir, "support_tickets"))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast conversion from measured sizes), a UTC session
-# so that date arithmetic on zone-less times is unambiguous, and ANSI mode.
+# so that date arithmetic on zone-less times is unambiguous, ANSI mode, and
+# removal of checkpoint files once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,6 +26,7 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

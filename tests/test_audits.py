@@ -137,3 +137,26 @@ def test_latest_state_is_order_free_and_deletions_remove(spark):
         spark.createDataFrame(list(reversed(ev)) + ev, OBJECT_EVENTS), routes))
     assert sorted(map(tuple, forward.collect())) == sorted(map(tuple, backward.collect()))
     assert [(r.object_key, r.size_bytes) for r in forward.collect()] == [("p/c", 4)]
+
+
+def test_resolution_percentiles_within_rank_tolerance(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(4000):
+        created = D(2025, 6, 1) + dt.timedelta(minutes=rng.randrange(100000))
+        resolved = created + dt.timedelta(minutes=rng.choice([1, 5, 5, 60, 600, rng.randrange(5000)]))
+        status = rng.choice(["Resolved", "Resolved", "Escalated", "Open"])
+        rows.append((f"T{i}", created, resolved if status != "Open" else None, "a",
+                     rng.choice(["High", "Low"]), 1, rng.choice(["Bug", None]), "Chat", status))
+    got = {(r.issue_category, r.priority): r for r in
+           au.resolution_time_percentiles(spark.createDataFrame(rows, SUPPORT_TICKETS)).collect()}
+    for key, r in got.items():
+        values = sorted(int((res.replace(second=0) - c.replace(second=0)).total_seconds() // 60)
+                        for _, c, res, _, p, _, cat, _, s in rows
+                        if s == "Resolved" and res is not None and (cat, p) == key)
+        n = len(values)
+        assert r.n == n
+        for q, v in ((0.5, r.p50_minutes), (0.9, r.p90_minutes)):
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
