@@ -1,11 +1,11 @@
 """Keep the ticket and log report tables current as warehouse rows arrive.
 
 Each micro-batch contributes mergeable partial aggregates (counts and sums
-per report group), stored under the batch's id; a replayed batch rewrites its
-own partials, so nothing is counted twice after a restart. On every refresh
-the partials are added up and the report table is overwritten with the
-shaped result. The partial tables hold one row per group per batch, far
-smaller than the rows they summarise.
+per report group) that are added to the running state of the previous
+batch; the new state is stored under the batch's id, so a replayed batch
+recomputes the same state and nothing is counted twice after a restart. On
+every refresh the report table is overwritten with the shaped state. A state
+holds one row per report group, far smaller than the rows it summarises.
 """
 
 from __future__ import annotations
@@ -35,15 +35,30 @@ def warehouse_rows(spark: SparkSession, folder: str, schema: T.StructType, files
 
 def _refresh(spark: SparkSession, partials: DataFrame, epoch_id: int, root: str, name: str,
              merge, shape) -> None:
-    (partials.withColumn("batch_id", F.lit(epoch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{root}/partials/{name}"))
+    """Fold one micro-batch into the running state and rewrite the report table.
+
+    The state after batch ``e`` is stored under ``batch_id=e`` and equals the
+    state of the latest earlier batch plus this batch's partials, merged. A
+    replayed batch recomputes the same state from the same earlier state, so
+    nothing is counted twice, and every refresh reads one state (one row per
+    report group) rather than all earlier batches.
+    """
+    path = f"{root}/state/{name}"
+    schema = partials.schema.add("batch_id", "long")
     try:
-        stored = spark.read.schema(partials.schema).parquet(f"{root}/partials/{name}")
+        states = spark.read.schema(schema).parquet(path)
+        previous_id = states.where(F.col("batch_id") < epoch_id).agg(F.max("batch_id")).first()[0]
     except AnalysisException:
-        stored = spark.createDataFrame([], partials.schema)
-    merged = materialize(merge(stored))
-    shape(merged).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
+        states, previous_id = None, None
+    if previous_id is None:
+        combined = partials
+    else:
+        combined = partials.unionByName(states.where(F.col("batch_id") == previous_id).drop("batch_id"))
+    state = materialize(merge(combined))
+    (state.withColumn("batch_id", F.lit(epoch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+    shape(state).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
 
 
 def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
