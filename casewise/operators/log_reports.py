@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewise.functions import lookback_cutoff, round_half_away
-from casewise.schemas import LOG_COLUMNS
 from casewise.session import materialize
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -353,7 +352,7 @@ SELECT 'logs_by_ticket', ticket_id, metric, value FROM (
 """
 
 __all__ = [
-    "LOG_COLUMNS", "lookback_filter", "log_kpis", "cpu_trend", "response_trend", "log_levels",
+    "lookback_filter", "log_kpis", "cpu_trend", "response_trend", "log_levels",
     "response_distribution", "top_user_agents", "logs_by_ticket", "total_records",
     "avg_response_time", "records_by_level", "slowest_requests", "error_records", "preview",
     "log_report_partials", "merge_log_partials", "shape_log_report", "log_report",

@@ -12,11 +12,11 @@ the stream stopped. No watermark is used: a late file is still cleaned.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casewise.plans.log_table import apply_log_uploads
 from casewise.schemas import LOG_UPLOADS
+from casewise.sources.logs import log_text_stream
 
 
 def upload_batches(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -28,25 +28,8 @@ def upload_batches(spark: SparkSession, folder: str, files_per_trigger: int = 1)
 
 
 def raw_log_files(spark: SparkSession, raw_root: str, files_per_trigger: int = 100) -> DataFrame:
-    """Stream of raw ``.log`` files under ``raw_root``, one row per file.
-
-    object_key is the path below ``raw_root``; uploaded_at is the file's
-    modification time and file_id a hash of path and time.
-    """
-    root = raw_root.rstrip("/") + "/"
-    files = (spark.readStream.format("text")
-             .option("wholetext", True)
-             .option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.log")
-             .option("maxFilesPerTrigger", files_per_trigger)
-             .load(raw_root)
-             .select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_modification_time").alias("mtime")))
-    key = F.url_decode(F.regexp_replace(F.substring_index(F.col("path"), root.split("://")[-1], -1),
-                                        r"\+", "%2B"))
-    return files.select(
-        F.xxhash64("path", "mtime").alias("file_id"), key.alias("object_key"),
-        F.col("mtime").cast("timestamp_ntz").alias("uploaded_at"), "content")
+    """Stream of raw ``.log`` files under ``raw_root``, one upload row per file."""
+    return log_text_stream(spark, raw_root, files_per_trigger=files_per_trigger)
 
 
 def stream_clean_log_files(uploads: DataFrame, table: str, checkpoint: str,

@@ -211,3 +211,17 @@ def test_jdbc_day_extract_reads_in_time_slices(spark):
     df = ingest.jdbc_day_extract(spark, url, "TICKETS", dt.date(2025, 7, 15), slices_per_day=6, properties=props)
     assert df.rdd.getNumPartitions() == 6
     assert sorted(r.ticket_id for r in df.collect()) == ["T1", "T2", "T4"]
+
+
+def test_batch_scan_of_raw_log_files_cleans_like_the_upload_table(spark, scratch):
+    from casewise.sources.logs import log_text_scan
+    os.makedirs(f"{scratch}/raw/support-logs/raw/h 1")
+    with open(f"{scratch}/raw/support-logs/raw/h 1/support_logs_2025-07-03+1.log", "w", encoding="utf-8") as f:
+        f.write(rec(4) + "\n---\n" + rec(4, trace="copy") + "\n---\n" + rec(-1) + "\n---\n")
+    with open(f"{scratch}/raw/support-logs/raw/h 1/notes.txt", "w", encoding="utf-8") as f:
+        f.write(rec(9))
+    uploads_df = log_text_scan(spark, f"{scratch}/raw")
+    assert [r.object_key for r in uploads_df.collect()] == ["support-logs/raw/h 1/support_logs_2025-07-03+1.log"]
+    rows = clean_log_files(uploads_df).collect()
+    assert [(r.source_file, r.response_time) for r in rows] == [
+        ("support-logs/raw/h 1/support_logs_2025-07-03+1.log", 4)]
