@@ -104,6 +104,22 @@ def label_or(c: ColumnOrName, default: str) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(default)).otherwise(c)
 
 
+def fill_defaults(df, defaults: dict[str, object]):
+    """Replace missing values column by column: numbers by a number, labels by a text.
+
+    Text defaults also replace the empty string, as a display label would.
+    """
+    cols = []
+    for name in df.columns:
+        if name not in defaults:
+            cols.append(F.col(name))
+        elif isinstance(defaults[name], str):
+            cols.append(label_or(name, defaults[name]).alias(name))
+        else:
+            cols.append(F.coalesce(F.col(name), F.lit(defaults[name])).alias(name))
+    return df.select(*cols)
+
+
 def decode_object_key(c: ColumnOrName) -> Column:
     """Decode a percent-encoded object key: '+' is a space, %XX escapes are UTF-8.
 

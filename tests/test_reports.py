@@ -122,3 +122,20 @@ def test_whole_minute_display_rounds_halves_up(spark):
                          {"resolved_at": D(2025, 6, 1, 10, 2), "status": "Resolved"}])
     row = trep.agent_performance_display(df).collect()[0]
     assert row.avg_resolution_minutes == 2
+
+
+def test_preview_is_a_sub_multiset_of_the_table(spark):
+    from collections import Counter
+    df = logs(spark, [{"response_time": i % 3} for i in range(25)])
+    rows = [tuple(r) for r in lrep.preview(df, 10).collect()]
+    assert len(rows) == 10 and not (Counter(rows) - Counter(tuple(r) for r in df.collect()))
+    assert lrep.preview(logs(spark, [{}]), 10).count() == 1
+
+
+def test_fill_defaults_and_rename(spark):
+    from casewise.functions import fill_defaults
+    from casewise.operators.tickets import rename_field
+    df = spark.createDataFrame([(None, None, 3), ("", "x", None)], "agent string, IssUeCat string, n int")
+    out = rename_field(fill_defaults(df, {"agent": "N/A", "n": 0}), "issuecat", "issue_category")
+    assert out.columns == ["agent", "issue_category", "n"]
+    assert [tuple(r) for r in out.collect()] == [("N/A", None, 3), ("N/A", "x", 0)]
