@@ -160,3 +160,16 @@ def test_resolution_percentiles_within_rank_tolerance(spark):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
+
+
+def test_large_route_tables_join_with_the_same_first_match_rule(spark):
+    routes = [(i + 10, f"k/{i:03d}/", f"t{i}") for i in range(300)] + [(1, "k/", "first"), (5, "k/007/x", "never")]
+    big = spark.createDataFrame(routes, "route_rank int, prefix string, target_table string")
+    small = spark.createDataFrame([r for r in routes if r[0] >= 10][:5] + [(5, "k/007/x", "never")],
+                                  "route_rank int, prefix string, target_table string")
+    keys = spark.createDataFrame([("k/007/x.log",), ("k/299/a",), ("z/1",), (None,)], "object_key string")
+    assert sorted((r.object_key or "", r.target_table or "")
+                  for r in ro.route_by_prefix(keys, "object_key", big).collect()) == [
+        ("", ""), ("k/007/x.log", "first"), ("k/299/a", "first"), ("z/1", "")]
+    inline = {r.object_key: r.target_table for r in ro.route_by_prefix(keys, "object_key", small).collect()}
+    assert inline["k/007/x.log"] == "never" and inline["k/299/a"] is None

@@ -128,3 +128,49 @@ def test_single_pass_parse_equals_per_field_extraction(spark):
         *[F.regexp_extract("record", lr.LOG_RECORD_PATTERN, i + 1).alias(n)
           for i, n in enumerate(lr.RECORD_FIELDS)]).collect()
     assert [tuple(r) for r in fast] == [tuple(r) for r in slow]
+
+
+def test_split_matches_a_plain_python_split_on_random_texts(spark):
+    import random
+    from casewise.functions import WHITESPACE
+    rng = random.Random(5)
+    alphabet = ["a", "-", "--", "---", "x y", "é", "支", "\r\n", "\n"] + list(WHITESPACE)
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 40))) for _ in range(300)]
+    df = spark.createDataFrame([(i, KEY, T0, t) for i, t in enumerate(texts)], LOG_UPLOADS)
+    got = {}
+    for r in lr.split_records(df, keep=["file_id"]).collect():
+        got.setdefault(r.file_id, []).append((r.piece_no, r.record))
+    for i, t in enumerate(texts):
+        pieces = [p.strip(WHITESPACE) for p in t.split("---")]
+        expect = [(n + 1, p) for n, p in enumerate(q for q in pieces if q)]
+        assert sorted(got.get(i, [])) == expect, repr(t)
+
+
+def test_record_grammar_agrees_with_a_python_regex_search(spark):
+    import random
+    import re
+    from pyspark.sql import functions as F
+    # Python's str patterns are Unicode-aware and '.' stops only at '\n', as the Spark pattern's flags ask.
+    pattern = re.compile(lr.LOG_RECORD_PATTERN[len("(?Ud)"):])
+    rng = random.Random(9)
+    parts = ["a", "Z", "7", " ", "|", " | ", '"', "=", "é", "支", "\r", "\xa0", "-", ".", "ms", "%", "_"]
+
+    def noise(n):
+        return "".join(rng.choice(parts) for _ in range(rng.randrange(0, n)))
+
+    texts = []
+    for _ in range(400):
+        rec = record(ts=rng.choice(["2025-07-03 08:30:12", "2025-7-03 08:30:12", "٢٠٢٥-07-03 08:30:12"]),
+                     level=rng.choice(["INFO", "INF0", "in fo", "W_1"]), rt=rng.choice(["5", "-5", "5.5", ""]),
+                     cpu=rng.choice(["1.2", "1.2.3", ".", "x"]), error=rng.choice(["true", "No", "", "é"]),
+                     msg=noise(12), ip=noise(6), sep=rng.choice(["\n", "\r\n", " \n", "\n\n"]))
+        texts.append(noise(4) + rec + noise(4))
+    df = spark.createDataFrame([(t,) for t in texts], "record string")
+    got = {r.record: tuple(r)[1:] for r in df.select("record", *lr.record_fields(F.col("record")))
+           .where(lr.matches_record()).collect()}
+    for t in texts:
+        m = pattern.search(t)
+        if m is None:
+            assert t not in got, repr(t)
+        else:
+            assert got[t] == m.groups(), repr(t)
