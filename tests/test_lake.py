@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import uuid
 
 import pytest
@@ -225,3 +226,37 @@ def test_batch_scan_of_raw_log_files_cleans_like_the_upload_table(spark, scratch
     rows = clean_log_files(uploads_df).collect()
     assert [(r.source_file, r.response_time) for r in rows] == [
         ("support-logs/raw/h 1/support_logs_2025-07-03+1.log", 4)]
+
+
+def test_load_stream_loads_routed_files_and_replaces_new_versions(spark, scratch):
+    from casewise.schemas import OBJECT_EVENTS
+    from casewise.streaming import load_stream
+    lake, wh = f"{scratch}/lake", f"{scratch}/wh"
+    key = "support-tickets/processed/run 1/part-0.parquet"
+
+    def put(rows, version):
+        spark.createDataFrame(rows, "ticket_id string, n int").coalesce(1).write.mode("overwrite") \
+            .parquet(f"{scratch}/v{version}")
+        src = [f for f in os.listdir(f"{scratch}/v{version}") if f.endswith(".parquet")][0]
+        os.makedirs(os.path.dirname(f"{lake}/b/{key}"), exist_ok=True)
+        shutil.copyfile(f"{scratch}/v{version}/{src}", f"{lake}/b/{key}")
+
+    routes = spark.createDataFrame([(1, "support-tickets/processed/", "support_tickets")],
+                                   "route_rank int, prefix string, target_table string")
+    encoded = key.replace(" ", "+")
+    put([("T1", 1), ("T2", 2)], 1)
+    spark.createDataFrame([(1, D(2025, 6, 1), "ObjectCreated:Put", "b", encoded, 10)] * 2, OBJECT_EVENTS) \
+        .coalesce(1).write.parquet(f"{scratch}/events/a")
+    for _ in range(2):
+        load_stream.stream_load_manifest(load_stream.event_batches(spark, f"{scratch}/events"), routes,
+                                         f"{scratch}/manifest", f"{scratch}/ckpt", lake, wh).awaitTermination()
+    assert sorted((r.ticket_id, r.n) for r in spark.read.parquet(f"{wh}/support_tickets").collect()) == [
+        ("T1", 1), ("T2", 2)]
+    put([("T3", 3)], 2)
+    spark.createDataFrame([(2, D(2025, 6, 2), "ObjectCreated:Put", "b", encoded, 5)], OBJECT_EVENTS) \
+        .coalesce(1).write.parquet(f"{scratch}/events/b")
+    load_stream.stream_load_manifest(load_stream.event_batches(spark, f"{scratch}/events"), routes,
+                                     f"{scratch}/manifest", f"{scratch}/ckpt", lake, wh).awaitTermination()
+    assert [(r.ticket_id, r.n) for r in spark.read.parquet(f"{wh}/support_tickets").collect()] == [("T3", 3)]
+    manifest = load_stream.read_manifest(spark, f"{scratch}/manifest").collect()
+    assert [(r.object_key, r.size_bytes) for r in manifest] == [(key, 5)]
