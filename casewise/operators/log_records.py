@@ -11,9 +11,10 @@ A raw log file is a run of six-line records separated by ``---`` lines::
     ---
 
 The whole job is narrow: every record of a file comes from that file's row,
-so splitting, parsing and casting never move data. The per-file distinct is
-the only shuffle, keyed by source file so that each output file holds exactly
-one source file's rows.
+so splitting, parsing, casting and the per-file distinct all happen inside
+that row (:func:`clean_logs`); no record is shuffled, and each output file
+holds exactly one source file's rows. :func:`clean_log_records` does the same
+cleaning for records that arrive one per row, with a distinct keyed by file.
 """
 
 from __future__ import annotations
@@ -200,17 +201,63 @@ def clean_log_records(records: DataFrame, source_col: str = "source_file") -> Da
     return dedup_per_file(typed.select(source_col, *LOG_COLUMNS), source_col)
 
 
+def cleaned_record_key(groups: Column) -> Column:
+    """A parsed record, cleaned, as one text: its 13 values joined by '\n'.
+
+    Typed values are written in canonical form (so '41.20' and '41.2' agree)
+    and a NULL time or flag as '' (never the text of a value); no value holds
+    a '\n', so equal texts mean equal cleaned rows. NULL when the record is
+    dropped: a number that cannot be read or a negative response time.
+    """
+    ts = parse_log_timestamp(groups[0])
+    rt = groups[6].try_cast("bigint")
+    cpu = groups[7].try_cast("double")
+    error = parse_bool(groups[9])
+    text = F.concat_ws(
+        "\n", F.coalesce(ts.cast("string"), F.lit("")), level_repair(groups[1]),
+        groups[2], groups[3], groups[4], groups[5], rt.cast("string"), cpu.cast("string"), groups[8],
+        F.coalesce(error.cast("string"), F.lit("")), groups[10], groups[11], groups[12])
+    return F.when(rt.isNotNull() & cpu.isNotNull() & (rt >= 0), text)
+
+
+def distinct_cleaned_records(content: Column) -> Column:
+    """The distinct cleaned records of one file's text, as keys (see :func:`cleaned_record_key`).
+
+    Everything happens inside the file's own row: the pieces that match the
+    grammar are parsed, cleaned and turned into keys, and ``array_distinct``
+    (a hash set on text) keeps one of each.
+    """
+    matching = F.filter(record_pieces(content), lambda p: p.rlike(LOG_RECORD_PATTERN))
+    keys = F.transform(F.transform(matching, record_groups), cleaned_record_key)
+    return F.array_distinct(F.filter(keys, lambda k: k.isNotNull()))
+
+
+def decode_record_key(key: Column) -> list[Column]:
+    """The 13 typed columns of a cleaned-record key."""
+    v = F.split(key, "\n", -1)
+    return [
+        F.when(v[0] != "", v[0].cast("timestamp_ntz")).alias("timestamp"),
+        v[1].alias("log_level"), v[2].alias("component"), v[3].alias("ticket_id"),
+        v[4].alias("session_id"), v[5].alias("ip"), v[6].cast("bigint").alias("response_time"),
+        v[7].cast("double").alias("cpu"), v[8].alias("event_type"),
+        F.when(v[9] == "true", F.lit(True)).when(v[9] == "false", F.lit(False)).alias("error"),
+        v[10].alias("user_agent"), v[11].alias("message"), v[12].alias("debug"),
+    ]
+
+
 def clean_logs(uploads: DataFrame) -> DataFrame:
     """Log uploads (object_key, content, ...) -> cleaned rows with ``source_file``.
 
-    Each upload row is one file; ``source_file`` is its object key. Callers
-    pick which uploads count (for example :func:`latest_uploads`).
+    Each upload row is one file and ``source_file`` is its object key; pass
+    one upload per key (for example through :func:`latest_uploads`). The
+    per-file distinct runs inside each file's row, so the whole job is one
+    narrow stage: no shuffle, and every file's rows leave the task that read
+    the file, which writes them as one output file. :func:`clean_log_records`
+    is the same cleaning for records that arrive as separate rows.
     """
-    pieces = uploads.select(
-        F.col("object_key").alias("source_file"),
-        F.explode(record_pieces(F.col("content"))).alias("record"),
-    )
-    return clean_log_records(parse_log_records(pieces))
+    keys = uploads.select(F.col("object_key").alias("source_file"),
+                          F.explode(distinct_cleaned_records(F.col("content"))).alias("key"))
+    return keys.select("source_file", *decode_record_key(F.col("key")))
 
 
 def log_cleaning_audit(uploads: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ Applying a batch of uploads:
 2. clean them, adding one marker row per upload, so that an upload that
    yields no rows still produces its partition;
 3. rewrite exactly those keys' partitions (dynamic partition overwrite), one
-   file per source file;
+   file per source file, written by the task that read the file (no shuffle);
 4. append the applied uploads to the manifest.
 
 A crash between 3 and 4 is repaired by applying the same batch again, which
@@ -30,7 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from casewise.operators import log_records as lr
 from casewise.plans.log_cleaning import read_uploads
-from casewise.schemas import CLEANED_LOGS, LOG_COLUMNS, SUPPORT_LOGS
+from casewise.schemas import CLEANED_LOGS, SUPPORT_LOGS
 from casewise.session import work_dir
 
 MANIFEST_SCHEMA = "source_file string, file_id bigint, uploaded_at timestamp_ntz"
@@ -65,20 +65,14 @@ def pending_uploads(spark: SparkSession, uploads: DataFrame, table: str) -> Data
 
 
 def cleaned_rows_with_markers(todo: DataFrame) -> DataFrame:
-    """Cleaned rows of each upload plus one marker row per upload, clustered by source file."""
-    pieces = todo.select(F.col("object_key").alias("source_file"), F.col("file_id").alias("upload_id"),
-                         "uploaded_at", F.explode(lr.record_pieces(F.col("content"))).alias("record"))
-    typed = (lr.parse_log_records(pieces)
-             .drop("trace_id")
-             .transform(lr.cast_log_types)
-             .transform(lr.drop_unreadable_numbers)
-             .transform(lr.valid_response_times)
-             .transform(lr.fix_log_levels))
-    rows = typed.select(*LOG_COLUMNS, "upload_id", "uploaded_at", F.lit(False).alias("marker"), "source_file")
-    markers = todo.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in SUPPORT_LOGS.fields],
-                          F.col("file_id").alias("upload_id"), "uploaded_at", F.lit(True).alias("marker"),
-                          F.col("object_key").alias("source_file"))
-    return rows.unionByName(markers).repartition("source_file").dropDuplicates()
+    """Cleaned rows of each upload plus one marker row per upload, made inside each file's row."""
+    entries = F.concat(
+        F.transform(lr.distinct_cleaned_records(F.col("content")),
+                    lambda k: F.struct(k.alias("key"), F.lit(False).alias("marker"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(True).alias("marker"))))
+    rows = todo.select(F.col("object_key").alias("source_file"), F.col("file_id").alias("upload_id"),
+                       "uploaded_at", F.inline(entries))
+    return rows.select(*lr.decode_record_key(F.col("key")), "upload_id", "uploaded_at", "marker", "source_file")
 
 
 def apply_log_uploads(spark: SparkSession, uploads: DataFrame, table: str) -> None:

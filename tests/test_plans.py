@@ -44,11 +44,13 @@ def test_no_python_evaluation_in_job_plans(spark):
         assert not any(n in p for n in PYTHON_NODES), p
 
 
-def test_log_cleaning_shuffles_once_by_source_file(spark):
+def test_log_cleaning_moves_no_records(spark):
     d = H.tables_dir("sf0.001")
     df = lc.clean_log_files(read_table(spark, d, "log_files"))
-    p = df._jdf.queryExecution().optimizedPlan().toString()
-    assert p.count("RepartitionByExpression") == 1
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" not in optimized and "Aggregate [source_file" not in optimized
+    physical = plan(df)
+    assert "hashpartitioning(source_file" not in physical and "content" not in physical.split("Exchange")[-1]
 
 
 def test_results_do_not_depend_on_partition_count(spark):
