@@ -263,45 +263,28 @@ def clean_logs(uploads: DataFrame) -> DataFrame:
 def log_cleaning_audit(uploads: DataFrame) -> DataFrame:
     """Per file: raw_records = malformed + negative + duplicates + kept.
 
-    Each piece is parsed once and classified. One aggregate counts the copies
-    of every (file, outcome, cleaned row) - the distinct valid rows of a file
-    are exactly its kept rows - and a small second aggregate per file adds
-    them up, so the law holds by construction. An empty file keeps one
-    placeholder row (``explode_outer``) and reports zeros.
+    Counted inside each file's row, with no shuffle: the pieces, those that
+    fit the grammar and have readable numbers, the negative ones among them,
+    and the distinct cleaned records of the rest (the same keys the cleaning
+    job keeps, so ``kept`` equals the file's cleaned row count). Pass one
+    upload per key. An empty file reports zeros.
     """
-    pieces = uploads.select(
+    pieces = record_pieces(F.col("content"))
+    groups = F.transform(F.filter(pieces, lambda p: p.rlike(LOG_RECORD_PATTERN)), record_groups)
+    readable = F.filter(groups, lambda g: g[6].try_cast("bigint").isNotNull()
+                        & g[7].try_cast("double").isNotNull())
+    keys = F.transform(F.filter(readable, lambda g: g[6].try_cast("bigint") >= 0), cleaned_record_key)
+    counts = uploads.select(
         F.col("object_key").alias("source_file"),
-        F.explode_outer(record_pieces(F.col("content"))).alias("record"),
-    )
-    matched = F.col("record").isNotNull() & matches_record()
-    parsed = pieces.select("source_file", "record", matched.alias("matched"),
-                           F.when(matched, record_groups(F.col("record"))).alias("g"))
-    typed = cast_log_types(parsed.select(
-        "source_file", "record", "matched",
-        *[F.col("g")[i].alias(name) for i, name in enumerate(RECORD_FIELDS) if name != "trace_id"]))
-    outcome = (F.when(F.col("record").isNull(), F.lit(None))
-               .when(~F.col("matched") | F.col("cpu").isNull() | F.col("response_time").isNull(), "malformed")
-               .when(F.col("response_time") < 0, "negative")
-               .otherwise("valid"))
-    classified = fix_log_levels(typed.withColumn("outcome", outcome))
-    is_valid = F.col("outcome") == "valid"
-    copies = (classified
-              .select("source_file", "outcome", "record",
-                      *[F.when(is_valid, F.col(c)).alias(c) for c in LOG_COLUMNS])
-              .groupBy("source_file", "outcome", *LOG_COLUMNS)
-              .agg(F.count("record").alias("n")))
-    return (copies.groupBy("source_file").agg(
-                F.sum("n").alias("raw_records"),
-                F.sum(F.when(F.col("outcome") == "malformed", F.col("n")).otherwise(0)).alias("malformed"),
-                F.sum(F.when(F.col("outcome") == "negative", F.col("n")).otherwise(0)).alias("negative"),
-                F.sum(F.when(is_valid, F.col("n")).otherwise(0)).alias("valid"),
-                F.count_if(is_valid).alias("kept"))
-            .select("source_file",
-                    F.col("raw_records").cast("long").alias("raw_records"),
-                    F.col("malformed").cast("long").alias("malformed"),
-                    F.col("negative").cast("long").alias("negative"),
-                    (F.col("valid") - F.col("kept")).cast("long").alias("duplicates"),
-                    F.col("kept").cast("long").alias("kept")))
+        F.size(pieces).alias("raw"), F.size(readable).alias("readable"), F.size(keys).alias("valid"),
+        F.size(F.array_distinct(keys)).alias("kept"))
+    return counts.select(
+        "source_file",
+        F.col("raw").cast("long").alias("raw_records"),
+        (F.col("raw") - F.col("readable")).cast("long").alias("malformed"),
+        (F.col("readable") - F.col("valid")).cast("long").alias("negative"),
+        (F.col("valid") - F.col("kept")).cast("long").alias("duplicates"),
+        F.col("kept").cast("long").alias("kept"))
 
 
 def level_repair_counts(records: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
