@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewise.functions import file_day, minutes_between
+from casewise.operators.log_records import record_pieces
 
 RAW_LOG_PREFIX = "support-logs/raw/"
 
@@ -204,6 +205,40 @@ def resolution_time_percentiles(tickets: DataFrame, accuracy: int = 10000) -> Da
                     F.col("q")[1].cast("long").alias("p90_minutes")))
 
 
+def session_activity(logs: DataFrame) -> DataFrame:
+    """Per non-NULL session id: first and last log time, requests, and calendar days spanned.
+
+    Min, max and count are partial aggregates, so a session holding a large
+    share of the rows is collapsed map-side.
+    """
+    return (logs.where(F.col("session_id").isNotNull())
+            .groupBy("session_id")
+            .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+                 F.count("*").alias("requests"))
+            .withColumn("days_spanned",
+                        (F.datediff(F.to_date("last_seen"), F.to_date("first_seen")) + 1).cast("int")))
+
+
+def log_day_reconciliation(uploads: DataFrame, cleaned: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Per file day: latest uploads, their raw records, their cleaned rows, and warehouse rows of that day.
+
+    ``uploads`` are the latest upload per key (object_key, content), ``cleaned``
+    the cleaned rows with ``source_file``, ``warehouse`` the loaded log table.
+    Each side is reduced to one row per day before the full outer join, so
+    the join is as small as the number of days.
+    """
+    files = (uploads.select(file_day(F.col("object_key")).alias("day"),
+                            F.size(record_pieces(F.col("content"))).alias("pieces"))
+             .groupBy("day").agg(F.count("*").alias("files"), F.sum("pieces").alias("raw_records")))
+    clean = (cleaned.select(file_day(F.col("source_file")).alias("day"))
+             .groupBy("day").agg(F.count("*").alias("cleaned_rows")))
+    loaded = (warehouse.select(F.to_date("timestamp").alias("day"))
+              .groupBy("day").agg(F.count("*").alias("warehouse_rows")))
+    joined = files.join(clean, "day", "full_outer").join(loaded, "day", "full_outer")
+    return joined.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                  for c in ("files", "raw_records", "cleaned_rows", "warehouse_rows")])
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct combination of all columns (NULLs equal)."""
     return df.distinct()
@@ -287,3 +322,11 @@ SELECT CAST("timestamp" AS DATE) AS day, component, CAST(count(*) AS BIGINT) AS
        count(*) FILTER (WHERE error) / count(*) AS flagged_share
 FROM support_logs WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
 """
+
+SESSION_ACTIVITY_SQL = """
+SELECT session_id, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       CAST(count(*) AS BIGINT) AS requests,
+       CAST(date_diff('day', CAST(min("timestamp") AS DATE), CAST(max("timestamp") AS DATE)) + 1 AS INTEGER)
+         AS days_spanned
+FROM support_logs WHERE session_id IS NOT NULL GROUP BY session_id
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.operators import audits as au
+from casewise.operators.log_records import clean_logs, latest_uploads, spread_uploads
 from casewise.operators import routing as ro
 from casewise.sources.tables import read_table
 
@@ -65,3 +66,14 @@ def run_error_rate_by_component(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_resolution_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.resolution_time_percentiles(read_table(spark, tables_dir, "support_tickets"))
+
+
+def run_session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.session_activity(read_table(spark, tables_dir, "support_logs"))
+
+
+def run_log_day_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw uploads vs cleaned rows vs warehouse rows, per day of the log files."""
+    uploads = latest_uploads(spread_uploads(read_table(spark, tables_dir, "log_files")))
+    return au.log_day_reconciliation(uploads, clean_logs(uploads),
+                                     read_table(spark, tables_dir, "support_logs", ["timestamp"]))

@@ -210,3 +210,23 @@ SELECT k.object_key AS source_file,
 FROM latest AS k LEFT JOIN classified AS c ON c.source_file = k.object_key
 GROUP BY k.object_key
 """
+
+LOG_DAY_RECONCILIATION_SQL = f"""
+WITH latest AS {_LATEST},
+files AS (
+  SELECT {_FILE_DAY} AS day, count(*) AS files,
+         sum(len(list_filter(list_transform(string_split(content, '---'), lambda x: trim(x, {_WS})), lambda x: x <> '')))
+           AS raw_records
+  FROM latest GROUP BY 1),
+clean AS (
+  SELECT TRY_CAST(nullif(regexp_extract(regexp_extract(source_file, '[^/]*$'), '\\d{{4}}-\\d{{2}}-\\d{{2}}'), '')
+                  AS DATE) AS day, count(*) AS cleaned_rows
+  FROM ({CLEAN_LOG_FILES_SQL}) GROUP BY 1),
+loaded AS (SELECT CAST("timestamp" AS DATE) AS day, count(*) AS warehouse_rows FROM support_logs GROUP BY 1)
+SELECT coalesce(f.day, c.day, l.day) AS day, CAST(coalesce(f.files, 0) AS BIGINT) AS files,
+       CAST(coalesce(f.raw_records, 0) AS BIGINT) AS raw_records,
+       CAST(coalesce(c.cleaned_rows, 0) AS BIGINT) AS cleaned_rows,
+       CAST(coalesce(l.warehouse_rows, 0) AS BIGINT) AS warehouse_rows
+FROM files AS f FULL OUTER JOIN clean AS c ON f.day IS NOT DISTINCT FROM c.day
+FULL OUTER JOIN loaded AS l ON coalesce(f.day, c.day) IS NOT DISTINCT FROM l.day
+"""
