@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from casewise.operators import ticket_reports as tr
@@ -17,7 +16,7 @@ from casewise.sources.tables import read_table
 
 def clean_ticket_frame(spark: SparkSession, raw: DataFrame, out_path: str,
                        quality_path: str | None = None, fixed_schema: bool = False,
-                       rules: list[tk.Rule] | None = None) -> DataFrame:
+                       rules: list[tk.Rule] | None = None, files: int = 1) -> DataFrame:
     """Clean raw tickets and write them as one snappy Parquet file (none if no rows).
 
     The quality rules are evaluated from the row count observed during the
@@ -29,8 +28,7 @@ def clean_ticket_frame(spark: SparkSession, raw: DataFrame, out_path: str,
         rows = 0
     else:
         obs = Observation("ticket_quality")
-        parquet_compact_sink(cleaned.observe(obs, F.count(F.lit(1)).alias("rows")), out_path,
-                             files=1, mode="append")
+        parquet_compact_sink(cleaned, out_path, files=files, mode="append", observation=obs)
         rows = int(obs.get["rows"])
     results = tk.quality_results(spark, len(cleaned.columns), rows, rules)
     if quality_path:
