@@ -20,9 +20,10 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Ticket times: 'yyyy-MM-dd HH:mm', optionally with ':ss'.
-TICKET_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# Ticket times: 'yyyy-MM-dd HH:mm', optionally with ':ss'. '\z' is the very end
+# of the text ('$' would also accept a final line break).
+TICKET_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -149,7 +150,7 @@ def processed_log_key(decoded_key: ColumnOrName,
     return F.when(
         k.startswith(raw_prefix) & k.endswith(".log"),
         F.concat(F.lit(processed_prefix),
-                 F.regexp_replace(name, r"\.log$", ".parquet")),
+                 F.regexp_replace(name, r"\.log\z", ".parquet")),
     )
 
 

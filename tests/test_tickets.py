@@ -110,3 +110,12 @@ def test_mixed_case_header_and_quoted_commas(spark, scratch):
     assert row.resolved_at is None
     assert {r.rule: r.observed for r in results.collect()}["RowCount"] == 1
     assert len([f for f in os.listdir(f"{scratch}/out") if f.endswith(".parquet")]) == 1
+
+
+def test_strict_parsers_reject_surrounding_text(spark):
+    rows = tk.apply_mapping(raw(spark, [
+        with_(created_at="2025-07-01 10:00\n", num_interactions="12\n"),
+        with_(created_at=" 2025-07-01 10:00", num_interactions=" 12"),
+        with_(created_at="2025-07-01T10:00", num_interactions="+12"),
+    ])).collect()
+    assert all(r.created_at is None and r.num_interactions is None for r in rows)
