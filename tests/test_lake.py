@@ -260,3 +260,12 @@ def test_load_stream_loads_routed_files_and_replaces_new_versions(spark, scratch
     assert [(r.ticket_id, r.n) for r in spark.read.parquet(f"{wh}/support_tickets").collect()] == [("T3", 3)]
     manifest = load_stream.read_manifest(spark, f"{scratch}/manifest").collect()
     assert [(r.object_key, r.size_bytes) for r in manifest] == [(key, 5)]
+
+
+def test_parquet_scan_merges_file_schemas(spark, scratch):
+    from casewise.sources.warehouse import parquet_scan
+    spark.createDataFrame([("T1", 1)], "ticket_id string, num_interactions int").write.parquet(f"{scratch}/p/a")
+    spark.createDataFrame([("T2", "Bug")], "ticket_id string, issue_category string").write.parquet(f"{scratch}/p/b")
+    df = parquet_scan(spark, f"{scratch}/p/*")
+    assert sorted(df.columns) == ["issue_category", "num_interactions", "ticket_id"]
+    assert df.count() == 2

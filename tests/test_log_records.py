@@ -174,3 +174,16 @@ def test_record_grammar_agrees_with_a_python_regex_search(spark):
             assert t not in got, repr(t)
         else:
             assert got[t] == m.groups(), repr(t)
+
+
+def test_records_arriving_one_per_row_clean_like_whole_files(spark):
+    from pyspark.sql import functions as F
+    text = "\n---\n".join([record(level="INF0", trace="a"), record(level="INFO", trace="b"), record(rt="-2"),
+                           record(cpu="1.2.3"), record(rt="7", error="TRUE")])
+    df = uploads(spark, (1, KEY, T0, text))
+    rows = df.select(F.col("object_key").alias("source_file"),
+                     F.explode(lr.record_pieces(F.col("content"))).alias("record"))
+    per_row = lr.clean_log_records(lr.parse_log_records(rows))
+    whole = lr.clean_logs(df)
+    assert sorted(map(tuple, per_row.collect())) == sorted(map(tuple, whole.collect()))
+    assert per_row.count() == 2
