@@ -269,3 +269,17 @@ def test_parquet_scan_merges_file_schemas(spark, scratch):
     df = parquet_scan(spark, f"{scratch}/p/*")
     assert sorted(df.columns) == ["issue_category", "num_interactions", "ticket_id"]
     assert df.count() == 2
+
+
+def test_command_line_jobs(spark, scratch):
+    import helpers as H
+    from casewise.__main__ import main
+    d = H.tables_dir("sf0.001")
+    assert "written" in main(["clean-logs", "--tables", d, "--out", f"{scratch}/logs"], spark)
+    assert read_cleaned_logs(spark, f"{scratch}/logs").count() > 0
+    assert "cleaned tickets" in main(["clean-tickets", "--tables", d, "--out", f"{scratch}/t"], spark)
+    summary = main(["land-tickets", "--tables", d, "--out", f"{scratch}/raw", "--cursor", f"{scratch}/cur",
+                    "--through", "2025-07-31"], spark)
+    assert "cursor at 2025-07-31" in summary
+    main(["report", "log_kpis", "--tables", d, "--out", f"{scratch}/kpis"], spark)
+    assert spark.read.parquet(f"{scratch}/kpis").count() == 1
