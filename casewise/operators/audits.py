@@ -239,6 +239,53 @@ def log_day_reconciliation(uploads: DataFrame, cleaned: DataFrame, warehouse: Da
                                   for c in ("files", "raw_records", "cleaned_rows", "warehouse_rows")])
 
 
+def ticket_log_latency(tickets: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per resolved ticket version: its log rows before resolution and their mean response time.
+
+    A version is a distinct (ticket_id, resolved_at) among rows with status
+    'Resolved'. Log rows count when they carry that ticket id and a time
+    strictly before resolved_at.
+
+    No log row meets a version one by one. Logs are summed per (ticket,
+    second) and per (ticket, day), partial aggregates that absorb a ticket
+    holding a large share of the rows. Whole days before the resolution day
+    come from a running sum over each ticket's days, with the versions placed
+    before that day's logs (a ticket has at most one row per calendar day
+    there); only the resolution day itself is joined at second level.
+    """
+    versions = (tickets.where((F.col("status") == "Resolved") & F.col("ticket_id").isNotNull()
+                              & F.col("resolved_at").isNotNull())
+                .select("ticket_id", "resolved_at").distinct())
+    per_second = (logs.where(F.col("ticket_id").isNotNull() & F.col("timestamp").isNotNull())
+                  .groupBy("ticket_id", "timestamp")
+                  .agg(F.count("*").alias("rows"), F.sum("response_time").alias("rt_sum"),
+                       F.count("response_time").alias("rt_n")))
+    per_day = (per_second.groupBy("ticket_id", F.to_date("timestamp").alias("day"))
+               .agg(F.sum("rows").alias("rows"), F.sum("rt_sum").alias("rt_sum"), F.sum("rt_n").alias("rt_n")))
+    marks = versions.select("ticket_id", F.to_date("resolved_at").alias("day"), "resolved_at",
+                            *[F.lit(0).cast("long").alias(c) for c in ("rows", "rt_sum", "rt_n")])
+    days = per_day.select("ticket_id", "day", F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
+                          "rows", "rt_sum", "rt_n")
+    running = Window.partitionBy("ticket_id").orderBy("day", F.col("resolved_at").asc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_day = (marks.unionByName(days)
+                  .select("ticket_id", "resolved_at",
+                          *[F.sum(c).over(running).alias(f"prior_{c}") for c in ("rows", "rt_sum", "rt_n")])
+                  .where(F.col("resolved_at").isNotNull()))
+    same_day = (versions.withColumn("day", F.to_date("resolved_at"))
+                .join(per_second.withColumn("day", F.to_date("timestamp")), ["ticket_id", "day"])
+                .where(F.col("timestamp") < F.col("resolved_at"))
+                .groupBy("ticket_id", "resolved_at")
+                .agg(F.sum("rows").alias("day_rows"), F.sum("rt_sum").alias("day_rt_sum"),
+                     F.sum("rt_n").alias("day_rt_n")))
+    total = before_day.join(same_day, ["ticket_id", "resolved_at"], "left")
+    rows = F.col("prior_rows") + F.coalesce("day_rows", F.lit(0))
+    rt_sum = F.col("prior_rt_sum") + F.coalesce("day_rt_sum", F.lit(0))
+    rt_n = F.col("prior_rt_n") + F.coalesce("day_rt_n", F.lit(0))
+    return total.select("ticket_id", "resolved_at", rows.cast("long").alias("log_rows_before"),
+                        F.try_divide(rt_sum.cast("double"), rt_n).alias("avg_response_before"))
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct combination of all columns (NULLs equal)."""
     return df.distinct()
@@ -330,3 +377,12 @@ SELECT session_id, min("timestamp") AS first_seen, max("timestamp") AS last_seen
          AS days_spanned
 FROM support_logs WHERE session_id IS NOT NULL GROUP BY session_id
 """
+
+TICKET_LOG_LATENCY_SQL = """
+SELECT v.ticket_id, v.resolved_at, CAST(count(l.ticket_id) AS BIGINT) AS log_rows_before,
+       avg(l.response_time) AS avg_response_before
+FROM (SELECT DISTINCT ticket_id, resolved_at FROM support_tickets
+      WHERE status = 'Resolved' AND ticket_id IS NOT NULL AND resolved_at IS NOT NULL) AS v
+LEFT JOIN support_logs AS l ON l.ticket_id = v.ticket_id AND l."timestamp" < v.resolved_at
+GROUP BY v.ticket_id, v.resolved_at
+"""

@@ -77,3 +77,8 @@ def run_log_day_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     uploads = latest_uploads(spread_uploads(read_table(spark, tables_dir, "log_files")))
     return au.log_day_reconciliation(uploads, clean_logs(uploads),
                                      read_table(spark, tables_dir, "support_logs", ["timestamp"]))
+
+
+def run_ticket_log_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.ticket_log_latency(read_table(spark, tables_dir, "support_tickets"),
+                                 read_table(spark, tables_dir, "support_logs"))

@@ -173,3 +173,29 @@ def test_large_route_tables_join_with_the_same_first_match_rule(spark):
         ("", ""), ("k/007/x.log", "first"), ("k/299/a", "first"), ("z/1", "")]
     inline = {r.object_key: r.target_table for r in ro.route_by_prefix(keys, "object_key", small).collect()}
     assert inline["k/007/x.log"] == "never" and inline["k/299/a"] is None
+
+
+def test_ticket_log_latency_against_brute_force(spark):
+    rng = random.Random(21)
+    res_a, res_b = D(2025, 6, 5, 12, 0), D(2025, 6, 5, 18, 30)
+    tickets = spark.createDataFrame(
+        [("HOT", D(2025, 6, 1), res_a, "a", "High", 1, "Bug", "Chat", "Resolved")] * 3
+        + [("HOT", D(2025, 6, 1), res_b, "a", "High", 1, "Bug", "Chat", "Resolved"),
+           ("HOT", D(2025, 6, 1), D(2025, 6, 9), "a", "High", 1, "Bug", "Chat", "Escalated"),
+           ("Q", D(2025, 6, 1), D(2025, 6, 2), "a", "High", 1, "Bug", "Chat", "Resolved")], SUPPORT_TICKETS)
+    logs = []
+    for _ in range(3000):
+        t = D(2025, 6, 1) + dt.timedelta(seconds=rng.randrange(9 * 86400))
+        logs.append((t, "INFO", "c", "HOT", "s", "", rng.choice([None, rng.randrange(2000)]), 1.0, "e", False,
+                     "u", "m", "d"))
+    logs.append((res_a, "INFO", "c", "HOT", "s", "", 5, 1.0, "e", False, "u", "m", "d"))
+    df = spark.createDataFrame(logs, SUPPORT_LOGS)
+    got = {(r.ticket_id, r.resolved_at): (r.log_rows_before, r.avg_response_before)
+           for r in au.ticket_log_latency(tickets, df).collect()}
+    assert set(got) == {("HOT", res_a), ("HOT", res_b), ("Q", D(2025, 6, 2))}
+    for res in (res_a, res_b):
+        before = [row[6] for row in logs if row[0] < res]
+        values = [v for v in before if v is not None]
+        n, avg = got[("HOT", res)]
+        assert n == len(before) and abs(avg - sum(values) / len(values)) < 1e-9
+    assert got[("Q", D(2025, 6, 2))] == (0, None)
