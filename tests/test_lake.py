@@ -283,3 +283,24 @@ def test_command_line_jobs(spark, scratch):
     assert "cursor at 2025-07-31" in summary
     main(["report", "log_kpis", "--tables", d, "--out", f"{scratch}/kpis"], spark)
     assert spark.read.parquet(f"{scratch}/kpis").count() == 1
+
+
+def test_manifest_snapshots_do_not_change_the_manifest(spark, scratch):
+    from casewise.schemas import OBJECT_EVENTS
+    from casewise.streaming import load_stream
+    routes = spark.createDataFrame([(1, "p/", "t")], "route_rank int, prefix string, target_table string")
+    batches = [[(1, D(2025, 6, 1), "ObjectCreated:Put", "b", "p/a", 1)],
+               [(2, D(2025, 6, 3), "ObjectRemoved:Delete", "b", "p/a", None),
+                (3, D(2025, 6, 2), "ObjectCreated:Put", "b", "p/c", 3)],
+               [(1, D(2025, 6, 1), "ObjectCreated:Put", "b", "p/a", 1),
+                (4, D(2025, 6, 1), "ObjectCreated:Put", "b", "p/c", 9)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, OBJECT_EVENTS).coalesce(1).write.parquet(f"{scratch}/events/{i}")
+    results = []
+    for every in (1, 0):
+        load_stream.stream_load_manifest(load_stream.event_batches(spark, f"{scratch}/events"), routes,
+                                         f"{scratch}/m{every}", f"{scratch}/c{every}",
+                                         compact_every=every).awaitTermination()
+        results.append(sorted(map(tuple, load_stream.read_manifest(spark, f"{scratch}/m{every}").collect())))
+    assert os.path.isdir(f"{scratch}/m1/snapshots") and not os.path.exists(f"{scratch}/m0/snapshots")
+    assert results[0] == results[1] == [("b", "p/c", "t", 3, D(2025, 6, 2))]
