@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: log and ticket cleaning, reports, audits and routing."""
