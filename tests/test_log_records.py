@@ -187,3 +187,52 @@ def test_records_arriving_one_per_row_clean_like_whole_files(spark):
     whole = lr.clean_logs(df)
     assert sorted(map(tuple, per_row.collect())) == sorted(map(tuple, whole.collect()))
     assert per_row.count() == 2
+
+
+def _python_clean(key, text):
+    """Brute-force cleaning of one file in plain Python, for comparison."""
+    import re
+    pattern = re.compile(lr.LOG_RECORD_PATTERN[len("(?Ud)"):])
+    from casewise.functions import WHITESPACE
+    out = set()
+    for piece in text.split("---"):
+        piece = piece.strip(WHITESPACE)
+        m = pattern.search(piece) if piece else None
+        if not m:
+            continue
+        g = list(m.groups())
+        try:
+            rt = int(g[6])
+            cpu = float(g[7]) if re.fullmatch(r"[0-9]*\.?[0-9]*", g[7]) and g[7] not in ("", ".") else None
+        except ValueError:
+            continue
+        if cpu is None or rt < 0:
+            continue
+        try:
+            ts = dt.datetime.strptime(g[0], "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            ts = None
+        err = {"true": True, "false": False}.get(g[9].lower())
+        level = lr.LOG_LEVEL_REPAIRS.get(g[1], g[1])
+        out.add((key, ts, level, g[2], g[3], g[4], g[5], rt, cpu, g[8], err, g[10], g[11], g[12]))
+    return out
+
+
+def test_cleaning_matches_a_brute_force_python_cleaning(spark):
+    import random
+    rng = random.Random(13)
+    files = []
+    for f in range(12):
+        recs = []
+        for i in range(rng.randrange(0, 60)):
+            r = record(ts=rng.choice(["2025-07-03 08:30:12", "2025-07-03 09:00:00", "2025-02-30 01:00:00"]),
+                       level=rng.choice(["INFO", "INF0", "DEBG", "warnING", "Warning", "EROR"]),
+                       rt=rng.choice(["0", "499", "1500", "-3", "12"]), cpu=rng.choice(["1.5", "1.50", "3", "1.2.3"]),
+                       error=rng.choice(["true", "FALSE", "maybe"]), msg=rng.choice([" a", " b | c", ' "q"']),
+                       trace=str(rng.randrange(3)), sep=rng.choice(["\n", "\r\n"]))
+            recs.append(r if rng.random() > 0.05 else r.replace("IP=", "IPX="))
+        files.append((f, f"support-logs/raw/h/f{f}.log", T0, "\n---\n".join(recs)))
+    got = {tuple(r) for r in clean_log_files(uploads(spark, *files)).collect()}
+    expect = set().union(*[_python_clean(k, t) for _, k, _, t in files])
+    assert got == expect
+    assert len(clean_log_files(uploads(spark, *files)).collect()) == len(got)
