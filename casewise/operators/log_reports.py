@@ -106,6 +106,19 @@ def logs_by_ticket(recent: DataFrame, n: int = 20) -> DataFrame:
             .limit(n))
 
 
+def hourly_log_volume(recent: DataFrame) -> DataFrame:
+    """Rows per clock hour and level text among recent rows, hour ascending.
+
+    The hour is built from the zone-less time's own fields, so no time zone
+    can move it.
+    """
+    t = F.col("timestamp")
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    return (recent.groupBy(hour.alias("hour"), F.col("log_level").alias("level"))
+            .count()
+            .orderBy("hour", F.asc_nulls_last("level")))
+
+
 # ---------------------------------------------------------------- all-time queries
 
 def total_records(**tables: DataFrame) -> DataFrame:
@@ -296,6 +309,11 @@ SELECT ticket_id, CAST(count(*) AS BIGINT) AS log_count,
 FROM {_RECENT} GROUP BY 1 ORDER BY log_count DESC, ticket_id ASC NULLS LAST LIMIT 20
 """
 
+HOURLY_LOG_VOLUME_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS hour, log_level AS level, CAST(count(*) AS BIGINT) AS count
+FROM {_RECENT} GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST
+"""
+
 TOTAL_RECORDS_SQL = """
 SELECT 'support_logs' AS table_name, CAST(count(*) AS BIGINT) AS total_records FROM support_logs
 UNION ALL

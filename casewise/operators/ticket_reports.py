@@ -99,6 +99,25 @@ def recent_tickets(tickets: DataFrame, n: int = 100) -> DataFrame:
                     format_timestamp("resolved_at").alias("resolved_at")))
 
 
+def agent_workload_by_day(tickets: DataFrame) -> DataFrame:
+    """Per agent and day: rows created that day and rows resolved that day (status 'Resolved').
+
+    Both counts are partial aggregates keyed by (agent, day); the two small
+    results are joined on that key.
+    """
+    created = (tickets.where(F.col("created_at").isNotNull())
+               .groupBy("agent", F.to_date("created_at").alias("day")).agg(F.count("*").alias("created")))
+    resolved = (tickets.where((F.col("status") == "Resolved") & F.col("resolved_at").isNotNull())
+                .groupBy(F.col("agent").alias("r_agent"), F.to_date("resolved_at").alias("r_day"))
+                .agg(F.count("*").alias("resolved")))
+    joined = created.join(resolved, F.col("agent").eqNullSafe(F.col("r_agent"))
+                          & (F.col("day") == F.col("r_day")), "full_outer")
+    return joined.select(F.coalesce("agent", "r_agent").alias("agent"),
+                         F.coalesce("day", "r_day").alias("day"),
+                         F.coalesce("created", F.lit(0)).cast("long").alias("created"),
+                         F.coalesce("resolved", F.lit(0)).cast("long").alias("resolved"))
+
+
 def agent_performance_display(tickets: DataFrame) -> DataFrame:
     """Agent table as displayed: 'N/A' for a missing name, whole-minute mean."""
     return agent_performance(tickets).select(
@@ -232,6 +251,16 @@ def ticket_chart_series(tickets: DataFrame) -> DataFrame:
 
 _MINUTES = "date_diff('minute', created_at, resolved_at)"
 
+AGENT_WORKLOAD_BY_DAY_SQL = """
+WITH c AS (SELECT agent, CAST(created_at AS DATE) AS day, count(*) AS created FROM support_tickets
+           WHERE created_at IS NOT NULL GROUP BY 1, 2),
+     r AS (SELECT agent, CAST(resolved_at AS DATE) AS day, count(*) AS resolved FROM support_tickets
+           WHERE status = 'Resolved' AND resolved_at IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(c.agent, r.agent) AS agent, coalesce(c.day, r.day) AS day,
+       CAST(coalesce(c.created, 0) AS BIGINT) AS created, CAST(coalesce(r.resolved, 0) AS BIGINT) AS resolved
+FROM c FULL OUTER JOIN r ON c.agent IS NOT DISTINCT FROM r.agent AND c.day = r.day
+"""
+
 TICKET_KPIS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS total_tickets,
        CAST(count(*) FILTER (WHERE status = 'Open') AS BIGINT) AS open_tickets,

@@ -93,6 +93,10 @@ def run_logs_by_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lrep.logs_by_ticket(_recent(spark, tables_dir), 20)
 
 
+def run_hourly_log_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lrep.hourly_log_volume(_recent(spark, tables_dir))
+
+
 def run_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lrep.log_report(_logs(spark, tables_dir), REPORT_DAYS, REPORT_AS_OF)
 
@@ -140,5 +144,9 @@ def run_ticket_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trep.ticket_chart_series(_tickets(spark, tables_dir))
 
 
+def run_agent_workload_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trep.agent_workload_by_day(_tickets(spark, tables_dir))
+
+
 def run_agent_performance_display(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trep.agent_performance_display(_tickets(spark, tables_dir))
