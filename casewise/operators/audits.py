@@ -37,40 +37,56 @@ def _calendar(spark, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def ticket_backlog_by_day(tickets: DataFrame, start: dt.date = dt.date(2025, 4, 1),
-                          end: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
-    """Distinct tickets open at the end of each day from ``start`` to ``end``.
+                          end: dt.date = dt.date(2025, 6, 30), by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct tickets open at the end of each day from ``start`` to ``end`` (per ``by`` group).
 
     A row covers the days from its creation date through the day before its
     resolution date (open-ended while unresolved). Each row's covered days are
-    clipped to the period and, per (ticket, first day), only the longest
+    clipped to the period and, per (group, ticket, first day), only the longest
     coverage is kept: after that partial aggregate a ticket has at most one row
     per day of the period, however many rows it had. Each ticket's coverage is
     then merged into disjoint runs, which become +1/-1 changes on their first
-    and after-last days; a running sum over the calendar gives the backlog.
-    No ticket-by-day pairs are generated.
+    and after-last days; a running sum over each group's calendar gives the
+    backlog. No ticket-by-day pairs are generated. With ``by`` (for example
+    ``("agent",)``) every group with rows gets every day of the period; NULL
+    is a group of its own.
     """
-    spark = tickets.sparkSession
+    keys = [*by, "ticket_id"]
     first = F.greatest(F.to_date("created_at"), F.lit(start))
     last = F.least(F.coalesce(F.date_sub(F.to_date("resolved_at"), 1), F.lit(end)), F.lit(end))
-    spans = (tickets.where(F.col("ticket_id").isNotNull() & F.col("created_at").isNotNull())
-             .select("ticket_id", first.alias("s"), last.alias("e"))
+    valid = tickets.where(F.col("ticket_id").isNotNull() & F.col("created_at").isNotNull())
+    spans = (valid.select(*keys, first.alias("s"), last.alias("e"))
              .where(F.col("s") <= F.col("e"))
-             .groupBy("ticket_id", "s").agg(F.max("e").alias("e")))
-    w = Window.partitionBy("ticket_id").orderBy("s")
+             .groupBy(*keys, "s").agg(F.max("e").alias("e")))
+    w = Window.partitionBy(*keys).orderBy("s")
     reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     runs = (spans.withColumn("starts_run", F.when(reach.isNull() | (F.col("s") > F.date_add(reach, 1)), 1)
                              .otherwise(0))
             .withColumn("run", F.sum("starts_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("ticket_id", "run").agg(F.min("s").alias("s"), F.max("e").alias("e")))
-    changes = (runs.select(F.inline(F.array(
+            .groupBy(*keys, "run").agg(F.min("s").alias("s"), F.max("e").alias("e")))
+    changes = (runs.select(*by, F.inline(F.array(
                     F.struct(F.col("s").alias("day"), F.lit(1).alias("delta")),
                     F.struct(F.date_add("e", 1).alias("day"), F.lit(-1).alias("delta")))))
-               .groupBy("day").agg(F.sum("delta").alias("delta")))
-    calendar_order = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (_calendar(spark, start, end)
-            .join(changes, "day", "left")
-            .select("day", F.coalesce(F.sum(F.coalesce("delta", F.lit(0))).over(calendar_order), F.lit(0))
-                    .cast("long").alias("backlog")))
+               .groupBy(*by, "day").agg(F.sum("delta").alias("delta")))
+    if by:
+        calendar = valid.select(*by).distinct().select(
+            *by, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+        renamed = changes.select(*[F.col(c).alias(f"_c_{c}") for c in by], F.col("day").alias("_c_day"), "delta")
+        cond = F.col("day") == F.col("_c_day")
+        for c in by:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"_c_{c}"))
+        joined = calendar.join(renamed, cond, "left").select(*by, "day", "delta")
+    else:
+        joined = _calendar(tickets.sparkSession, start, end).join(changes, "day", "left")
+    order = Window.partitionBy(*by).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return joined.select(*by, "day", F.coalesce(F.sum(F.coalesce("delta", F.lit(0))).over(order), F.lit(0))
+                         .cast("long").alias("backlog"))
+
+
+def agent_backlog_by_day(tickets: DataFrame, start: dt.date = dt.date(2025, 4, 1),
+                         end: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """Per agent value and day of the period: distinct tickets open at day end on that agent's rows."""
+    return ticket_backlog_by_day(tickets, start, end, by=("agent",))
 
 
 def _copies_by_day(df: DataFrame, day: Column, table_name: str) -> DataFrame:
@@ -386,3 +402,15 @@ FROM (SELECT DISTINCT ticket_id, resolved_at FROM support_tickets
 LEFT JOIN support_logs AS l ON l.ticket_id = v.ticket_id AND l."timestamp" < v.resolved_at
 GROUP BY v.ticket_id, v.resolved_at
 """
+
+AGENT_BACKLOG_BY_DAY_SQL = """
+SELECT a.agent, d.day, CAST(count(DISTINCT t.ticket_id) AS BIGINT) AS backlog
+FROM (SELECT DISTINCT agent FROM support_tickets WHERE ticket_id IS NOT NULL AND created_at IS NOT NULL) AS a
+CROSS JOIN (SELECT CAST(x AS DATE) AS day
+            FROM generate_series(TIMESTAMP '2025-04-01', TIMESTAMP '2025-06-30', INTERVAL 1 DAY) AS g(x)) AS d
+LEFT JOIN support_tickets AS t
+  ON t.agent IS NOT DISTINCT FROM a.agent AND t.ticket_id IS NOT NULL AND t.created_at IS NOT NULL
+ AND t.created_at < d.day + INTERVAL 1 DAY
+ AND (t.resolved_at IS NULL OR t.resolved_at >= d.day + INTERVAL 1 DAY)
+GROUP BY a.agent, d.day
+"""

@@ -82,3 +82,8 @@ def run_log_day_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 def run_ticket_log_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.ticket_log_latency(read_table(spark, tables_dir, "support_tickets"),
                                  read_table(spark, tables_dir, "support_logs"))
+
+
+def run_agent_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent, open backlog at the end of each day of the loaded history."""
+    return au.agent_backlog_by_day(read_table(spark, tables_dir, "support_tickets"))
