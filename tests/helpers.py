@@ -23,7 +23,12 @@ def data_root() -> str:
 
 
 def tables_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """A tables folder under TEST_DATA_DIR; tests that need a missing folder are skipped."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        import pytest
+        pytest.skip(f"no tables folder {path}")
+    return path
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
