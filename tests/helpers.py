@@ -9,6 +9,7 @@ from collections import Counter
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 TABLES = ("log_files", "support_logs", "support_tickets", "ticket_rows",
           "object_events", "load_routes", "ingest_cursor")
@@ -26,7 +27,6 @@ def tables_dir(name: str) -> str:
     """A tables folder under TEST_DATA_DIR; tests that need a missing folder are skipped."""
     path = os.path.join(data_root(), name)
     if not os.path.isdir(path):
-        import pytest
         pytest.skip(f"no tables folder {path}")
     return path
 
