@@ -181,6 +181,16 @@ def response_time_percentiles(logs: DataFrame, accuracy: int = 10000) -> DataFra
                     F.col("q")[2].cast("long").alias("p99")))
 
 
+def component_latency_trend(logs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per day and component: rows with a response time, approximate p50 and p95 response time."""
+    q = F.percentile_approx("response_time", [0.5, 0.95], accuracy)
+    return (logs.where(F.col("timestamp").isNotNull() & F.col("response_time").isNotNull())
+            .groupBy(F.to_date("timestamp").alias("day"), "component")
+            .agg(F.count("*").alias("n"), q.alias("q"))
+            .select("day", "component", "n",
+                    F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p95")))
+
+
 def approx_distinct_sessions(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day: approximate distinct session ids and ticket ids (HyperLogLog++)."""
     return (logs.where(F.col("timestamp").isNotNull())

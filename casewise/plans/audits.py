@@ -87,3 +87,7 @@ def run_ticket_log_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_agent_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agent, open backlog at the end of each day of the loaded history."""
     return au.agent_backlog_by_day(read_table(spark, tables_dir, "support_tickets"))
+
+
+def run_component_latency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.component_latency_trend(read_table(spark, tables_dir, "support_logs"))

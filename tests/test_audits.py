@@ -199,3 +199,17 @@ def test_ticket_log_latency_against_brute_force(spark):
         n, avg = got[("HOT", res)]
         assert n == len(before) and abs(avg - sum(values) / len(values)) < 1e-9
     assert got[("Q", D(2025, 6, 2))] == (0, None)
+
+
+def test_component_latency_within_rank_tolerance(spark):
+    rng = random.Random(17)
+    rows = [(D(2025, 6, 1 + rng.randrange(2), rng.randrange(24)), rng.choice(["api", "web", None]),
+             rng.choice([None, rng.randrange(-10, 3000)])) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "timestamp timestamp_ntz, component string, response_time bigint")
+    for r in au.component_latency_trend(df).collect():
+        values = sorted(v for t, c, v in rows if v is not None and t.date() == r.day and c == r.component)
+        n = len(values)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.95, r.p95)):
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= 0.01 * n
