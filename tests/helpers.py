@@ -42,12 +42,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dict):
@@ -65,11 +61,35 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same_multiset(actual: list[tuple], expected: list[tuple]) -> None:
-    ca, ce = Counter(actual), Counter(expected)
-    if ca != ce:
-        missing = list((ce - ca).elements())[:5]
-        extra = list((ca - ce).elements())[:5]
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    """(exact part, float part) of a row; floats are compared with a tolerance."""
+    exact = tuple("<float>" if isinstance(v, float) and not math.isnan(v) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float) and not math.isnan(v))
+    return exact, floats
+
+
+def assert_same_multiset(actual: list[tuple], expected: list[tuple], rel_tol: float = 1e-9) -> None:
+    """Equal as multisets: non-float values exactly, floats within ``rel_tol`` (or 1e-9 absolute)."""
+    def grouped(rows):
+        out: dict[tuple, list[tuple]] = {}
+        for r in rows:
+            exact, floats = _split(r)
+            out.setdefault(exact, []).append(floats)
+        return {k: sorted(v) for k, v in out.items()}
+
+    ga, ge = grouped(actual), grouped(expected)
+    problems = []
+    for key in set(ga) | set(ge):
+        a, e = ga.get(key, []), ge.get(key, [])
+        if len(a) != len(e):
+            problems.append((key, len(a), len(e)))
+            continue
+        for fa, fe in zip(a, e):
+            if not all(math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9) for x, y in zip(fa, fe)):
+                problems.append((key, fa, fe))
+    if problems:
+        missing = list((Counter(expected) - Counter(actual)).elements())[:5]
+        extra = list((Counter(actual) - Counter(expected)).elements())[:5]
         raise AssertionError(
-            f"rows differ: {len(actual)} actual vs {len(expected)} expected; "
+            f"rows differ: {len(actual)} actual vs {len(expected)} expected; first problems {problems[:5]}; "
             f"missing {missing}; unexpected {extra}")
