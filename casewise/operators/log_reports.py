@@ -131,6 +131,13 @@ def hourly_log_volume(recent: DataFrame) -> DataFrame:
             .orderBy("hour", F.asc_nulls_last("level")))
 
 
+def ip_error_hotspots(recent: DataFrame) -> DataFrame:
+    """Per client IP text among recent rows (NULL and '' are groups): rows and error-flagged rows."""
+    return (recent.groupBy("ip")
+            .agg(F.count("*").alias("rows"), F.count_if(F.col("error")).alias("flagged"))
+            .orderBy(F.desc("flagged"), F.desc("rows"), F.asc_nulls_last("ip")))
+
+
 # ---------------------------------------------------------------- all-time queries
 
 def total_records(**tables: DataFrame) -> DataFrame:
@@ -328,6 +335,11 @@ SELECT date_trunc('hour', "timestamp") AS hour, log_level AS level, CAST(count(*
 FROM {_RECENT} GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST
 """
 
+IP_ERROR_HOTSPOTS_SQL = f"""
+SELECT ip, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE error) AS BIGINT) AS flagged
+FROM {_RECENT} GROUP BY ip ORDER BY flagged DESC, rows DESC, ip ASC NULLS LAST
+"""
+
 TOTAL_RECORDS_SQL = """
 SELECT 'support_logs' AS table_name, CAST(count(*) AS BIGINT) AS total_records FROM support_logs
 UNION ALL

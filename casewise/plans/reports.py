@@ -97,6 +97,10 @@ def run_hourly_log_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lrep.hourly_log_volume(_recent(spark, tables_dir))
 
 
+def run_ip_error_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lrep.ip_error_hotspots(_recent(spark, tables_dir))
+
+
 def run_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lrep.log_report(_logs(spark, tables_dir), REPORT_DAYS, REPORT_AS_OF)
 
