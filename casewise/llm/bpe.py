@@ -181,17 +181,6 @@ def shared_codec(spark: SparkSession, path: str) -> Callable[[], BytePairCodec]:
     return codec
 
 
-def encode_text(spark: SparkSession, text: str | Column, path: str) -> Column:
-    """Token ids of each text, an array of integers; empty for a null or empty text."""
-    codec = shared_codec(spark, path)
-
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([codec().encode(t).astype(np.int32) for t in texts])
-
-    return encoded(text)
-
-
 def decode_tokens(spark: SparkSession, ids: str | Column, path: str) -> Column:
     """Text of each array of token ids; empty for a null or empty array."""
     codec = shared_codec(spark, path)
@@ -203,23 +192,24 @@ def decode_tokens(spark: SparkSession, ids: str | Column, path: str) -> Column:
     return decoded(ids)
 
 
-def token_digests(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Encode and decode every text; return the key, the token count and digests of both results.
+def encode_documents(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Encode every text and decode it again.
 
+    Returns the key, ``n_tokens``, ``ids`` (an array of integers) and two digests.
     ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers,
     ``decoded_sha256`` the decoded text in UTF-8. Null texts count as empty;
     repeated rows stay.
     """
     codec = shared_codec(docs.sparkSession, path)
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    @F.pandas_udf("n_tokens long, ids array<int>, ids_sha256 string, decoded_sha256 string")
     def digests(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             ids = codec().encode(text)
             back = codec().decode(ids).encode("utf-8")
-            rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(back).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            rows.append((len(ids), ids.astype(np.int32), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(back).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col(key).alias("key"), digests(text).alias("d")).select(F.col("key").alias(key), "d.*")
 
@@ -231,4 +221,5 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def run_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of the encoded and decoded text of every document."""
-    return token_digests(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary_path())
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_documents(docs, vocabulary_path()).drop("ids")

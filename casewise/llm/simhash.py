@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.llm.grouping import connected_groups, spread_join
+from casewise.llm.storage import stored
 from casewise.session import materialize
 from casewise.sources.tables import read_table
 
@@ -187,7 +188,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     """Keep one document of each group, that with the smallest key; columns stay as they are."""
     groups = simhash_groups(docs, text, key, shingle_words, max_bits)
     extra = groups.where(~F.col("key").eqNullSafe(F.col("group"))).select(F.col("key").alias("dropped_key"))
-    return docs.join(materialize(extra), F.col(key) == F.col("dropped_key"), "left_anti")
+    return docs.join(stored(extra, "near-duplicates"), F.col(key) == F.col("dropped_key"), "left_anti")
 
 
 def run_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
