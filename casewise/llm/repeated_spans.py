@@ -20,7 +20,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +57,21 @@ class RangeHashes:
         return _mixed((self.sums[end] - self.sums[start]) * self.powers[end - 1])
 
 
+def least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """For each ``width`` neighbours the place of the smallest, the leftmost of equals.
+
+    Values are compared by their upper 32 bits; the lower ones carry the place.
+    """
+    least = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
+    step = 1
+    while 2 * step <= width:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    if step < width:
+        least = np.minimum(least[:len(values) - width + 1], least[width - step:])
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def paths(words: list[bytes], window: int = WINDOW_WORDS, edge: int = EDGE_WORDS) -> tuple[np.ndarray, ...]:
     """Paths of a text: first window, number of windows, hash of their edge, hash of all their words."""
     if len(words) < window:
@@ -65,7 +79,7 @@ def paths(words: list[bytes], window: int = WINDOW_WORDS, edge: int = EDGE_WORDS
     hashes = RangeHashes(words)
     starts = np.arange(len(words) - edge + 1)
     edges = hashes.of(starts, starts + edge)
-    chosen = sliding_window_view(edges, window - edge + 1).argmin(axis=1) + starts[:len(words) - window + 1]
+    chosen = least_places(edges, window - edge + 1)
     first = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
     count = np.diff(np.append(first, len(chosen)))
     whole = hashes.of(first, first + count + window - 1)
@@ -84,7 +98,7 @@ def _find_paths(docs: DataFrame, window: int, edge: int) -> DataFrame:
                 first, count, edges, whole = paths(split_words(text.as_py()), window, edge)
                 if len(first):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([key.as_py()] * len(first), pa.int64()), pa.array(first, pa.int32()),
+                        [pa.array(np.full(len(first), key.as_py())), pa.array(first, pa.int32()),
                          pa.array(count, pa.int32()), _signed(edges), _signed(whole)],
                         ["key", "first", "count", "edge", "path"])
 
@@ -99,7 +113,7 @@ def _branching_windows(texts: DataFrame, window: int) -> DataFrame:
                 words = split_words(text.as_py())
                 starts = np.concatenate([np.arange(s["first"], s["first"] + s["count"]) for s in spans.as_py()])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key.as_py()] * len(starts), pa.int64()), pa.array(starts, pa.int32()),
+                    [pa.array(np.full(len(starts), key.as_py())), pa.array(starts, pa.int32()),
                      *(_signed(RangeHashes(words, i).of(starts, starts + window)) for i in (0, 1))],
                     ["key", "start", "one", "two"])
 
@@ -113,7 +127,7 @@ def repeated_windows(docs: DataFrame, text: str = "text", key: str = "doc_id", w
     ``key`` is a long and names a row. A run covers ``count`` windows that start
     at the words ``first``, ``first + 1`` and so on. Null and short texts have none.
     """
-    own = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    own = docs.where(F.col(text).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = _find_paths(own, window, edge)
     edges = (found.groupBy("edge").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
              .where("n > 1").select(F.col("edge").alias("of_edge"), (F.col("low") != F.col("high")).alias("branches")))
@@ -146,7 +160,8 @@ def remove_repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     Returns ``key``, ``n_words``, ``n_removed`` and ``kept``, the remaining words
     joined by single spaces. All copies of a passage go, the first one included;
-    windows are judged on the input. A null text has no words. Keys should be
+    windows are judged on the input. A null text has no words. Texts without a key
+    are neither compared nor cut. Keys should be
     unique: rows that share one lose the words at each other's places too.
     """
     runs = (repeated_windows(docs, text, key, window).groupBy(F.col("key").alias("of_key"))
