@@ -14,10 +14,11 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Scanning for the least rank takes the square of a word's length; longer words use a heap.
 LONG_WORD = 256
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 120_000
+# Documents whose ids a worker holds at a time.
+DOCUMENTS_AT_ONCE = 256
 # A space that does not belong to the word after it.
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
 NO_RANK = 1 << 60
@@ -202,16 +205,23 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text", key: str =
     """
     codec = shared_codec(docs.sparkSession, path)
 
-    @F.pandas_udf("n_tokens long, ids array<int>, ids_sha256 string, decoded_sha256 string")
-    def digests(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            ids = codec().encode(text)
-            back = codec().decode(ids).encode("utf-8")
-            rows.append((len(ids), ids.astype(np.int32), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(back).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids", "ids_sha256", "decoded_sha256"])
-
-    return docs.select(F.col(key).alias("key"), digests(text).alias("d")).select(F.col("key").alias(key), "d.*")
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                some = batch.slice(at, DOCUMENTS_AT_ONCE)
+                ids = [codec().encode(t.as_py()) for t in some.column(1)]
+                back = [hashlib.sha256(codec().decode(i).encode("utf-8")).hexdigest() for i in ids]
+                counts = np.array([len(i) for i in ids], np.int64)
+                offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), pa.array(counts),
+                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32))),
+                     pa.array([hashlib.sha256(i.tobytes()).hexdigest() for i in ids]), pa.array(back)],
+                    ["key", "n_tokens", "ids", "ids_sha256", "decoded_sha256"])
+
+    return (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+            .mapInArrow(encoded, "key long, n_tokens long, ids array<int>, ids_sha256 string, decoded_sha256 string")
+            .withColumnRenamed("key", key))
 
 
 def vocabulary_path(folder: str | None = None) -> str:

@@ -64,8 +64,9 @@ def source_targets(sizes: DataFrame, schedules: Sequence[tuple[float, float]] =
               - F.coalesce(F.sum("cap").over(by_level.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
              / F.sum("weight").over(by_level.rowsBetween(0, Window.unboundedFollowing)))
     levelled = weighted.withColumn("level", level)
-    common = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything)
-    return (levelled.withColumn("common", common.getField("level"))
+    # From that source on the level only falls, so it is the highest that leaves its source unfilled.
+    common = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything)
+    return (levelled.withColumn("common", common)
             .withColumn("target", F.least(F.col("cap"), F.coalesce(F.col("common") * F.col("weight"), F.col("cap"))))
             .select("source", "source_size", "start_weight", "end_weight", "target"))
 

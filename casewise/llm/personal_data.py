@@ -24,7 +24,8 @@ class Kind:
     quantifiers and the look-behinds that let a match start only where a run
     starts. ``needs`` is a cheap pattern without which ``pattern`` cannot match.
     A span scores ``base``, plus 0.3 if one of the ``context`` words stands
-    within 40 characters before it; it counts from a score of 0.5.
+    within 40 characters before it and after the last match of its kind; it
+    counts from a score of 0.5.
     """
 
     name: str
