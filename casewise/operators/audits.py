@@ -260,11 +260,35 @@ def log_day_reconciliation(uploads: DataFrame, cleaned: DataFrame, warehouse: Da
              .groupBy("day").agg(F.count("*").alias("cleaned_rows")))
     loaded = (warehouse.select(F.to_date("timestamp").alias("day"))
               .groupBy("day").agg(F.count("*").alias("warehouse_rows")))
-    joined = files.join(clean, "day", "full_outer").join(loaded, "day", "full_outer")
+    joined = files
+    for other in (clean, loaded):  # files and rows without a day belong together
+        other = other.withColumnRenamed("day", "other_day")
+        joined = (joined.join(other, F.col("day").eqNullSafe(F.col("other_day")), "full_outer")
+                  .withColumn("day", F.coalesce("day", "other_day")).drop("other_day"))
     return joined.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                   for c in ("files", "raw_records", "cleaned_rows", "warehouse_rows")])
 
 
+def slow_ticket_requests(logs: DataFrame, threshold: int = 1500) -> DataFrame:
+    """Tickets whose 95th percentile response time exceeds ``threshold`` milliseconds.
+
+    The percentile is exact: the smallest response time that at least 95 % of the
+    ticket's response times do not exceed. Rows are first counted per ticket and
+    response time, so a ticket with very many rows is a window over its distinct
+    times only. ``log_rows`` counts rows without a response time too.
+    """
+    counts = (logs.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id", "response_time")
+              .agg(F.count("*").alias("rows"), F.count("response_time").alias("timed")))
+    ticket = Window.partitionBy("ticket_id")
+    up_to = ticket.orderBy(F.col("response_time").asc_nulls_first())
+    reached = F.sum("timed").over(up_to) * 100 >= F.sum("timed").over(ticket) * 95
+    return (counts.withColumn("reached", reached)
+            .groupBy("ticket_id")
+            .agg(F.sum("rows").alias("log_rows"),
+                 F.min(F.when(F.col("reached"), F.col("response_time"))).alias("p95_response_time"))
+            .where(F.col("p95_response_time") > threshold))
+
+
 def ticket_log_latency(tickets: DataFrame, logs: DataFrame) -> DataFrame:
     """Per resolved ticket version: its log rows before resolution and their mean response time.
 
@@ -424,3 +448,9 @@ LEFT JOIN support_tickets AS t
  AND (t.resolved_at IS NULL OR t.resolved_at >= d.day + INTERVAL 1 DAY)
 GROUP BY a.agent, d.day
 """
+
+SLOW_TICKET_REQUESTS_SQL = """
+SELECT ticket_id, count(*) AS log_rows, quantile_disc(response_time, 0.95) AS p95_response_time
+FROM support_logs WHERE ticket_id IS NOT NULL
+GROUP BY ticket_id HAVING quantile_disc(response_time, 0.95) > 1500
+"""

@@ -48,20 +48,14 @@ def response_bucket(c: Column) -> Column:
     return out.otherwise(RESPONSE_BUCKET_REST)
 
 
-# CPU is a percentage with two decimals. Summed as a decimal it adds up exactly,
-# so its mean does not depend on how rows are partitioned or batched.
-CPU_EXACT = "decimal(20,6)"
-CPU_SUM = "decimal(38,6)"
+def _sum_of(c: str) -> Column:
+    """Sum as a double: no single value, however large, can overflow it."""
+    return F.sum(F.col(c).cast("double"))
 
 
-def exact_cpu(c: str = "cpu") -> Column:
-    return F.col(c).cast(CPU_EXACT)
-
-
-def _mean_or_zero(c: str | Column) -> Column:
-    """Exact sum (as a double) over count; 0 when there is no value. The report uses the same formula."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.try_divide(F.sum(c).cast("double"), F.count(c)), F.lit(0.0))
+def _mean_or_zero(c: str) -> Column:
+    """Sum over count; 0 when there is no value. The report uses the same formula."""
+    return F.coalesce(F.try_divide(_sum_of(c), F.count(c)), F.lit(0.0))
 
 
 def log_kpis(recent: DataFrame) -> DataFrame:
@@ -70,7 +64,7 @@ def log_kpis(recent: DataFrame) -> DataFrame:
         F.count("*").alias("total_logs"),
         F.count_if(F.col("log_level") == "ERROR").alias("error_logs"),
         F.count_if(F.col("log_level") == "WARNING").alias("warning_logs"),
-        round_half_away(_mean_or_zero(exact_cpu()), 2).alias("avg_cpu"),
+        round_half_away(_mean_or_zero("cpu"), 2).alias("avg_cpu"),
         round_half_away(_mean_or_zero("response_time"), 2).alias("avg_response_time"),
     )
 
@@ -78,7 +72,7 @@ def log_kpis(recent: DataFrame) -> DataFrame:
 def cpu_trend(recent: DataFrame) -> DataFrame:
     """Per calendar date: mean CPU (0 if none), date ascending."""
     return (recent.groupBy(F.to_date("timestamp").alias("date"))
-            .agg(_mean_or_zero(exact_cpu()).alias("avg_cpu"))
+            .agg(_mean_or_zero("cpu").alias("avg_cpu"))
             .orderBy("date"))
 
 
@@ -206,9 +200,9 @@ def log_report_partials(recent: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         F.count_if(F.col("log_level") == "ERROR").alias("n_error"),
         F.count_if(F.col("log_level") == "WARNING").alias("n_warning"),
-        F.sum(exact_cpu()).cast(CPU_SUM).alias("cpu_sum"),
+        _sum_of("cpu").alias("cpu_sum"),
         F.count("cpu").alias("cpu_n"),
-        F.sum("response_time").alias("rt_sum"),
+        _sum_of("response_time").alias("rt_sum"),
         F.count("response_time").alias("rt_n"),
     )
     width = len(LOG_GROUP_KEYS)
@@ -223,8 +217,7 @@ def merge_log_partials(partials: DataFrame) -> DataFrame:
     """Add up partials of the same group."""
     return partials.groupBy("grouping", *LOG_GROUP_KEYS).agg(
         *[F.sum(c).alias(c) for c in ("n", "n_error", "n_warning")],
-        F.sum("cpu_sum").cast(CPU_SUM).alias("cpu_sum"),
-        *[F.sum(c).alias(c) for c in ("cpu_n", "rt_sum", "rt_n")])
+        *[F.sum(c).alias(c) for c in ("cpu_sum", "cpu_n", "rt_sum", "rt_n")])
 
 
 def _ratio_or_zero(num: str, den: str) -> Column:

@@ -79,6 +79,11 @@ def run_log_day_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
                                      read_table(spark, tables_dir, "support_logs", ["timestamp"]))
 
 
+def run_slow_ticket_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets whose 95th percentile response time exceeds 1500 ms."""
+    return au.slow_ticket_requests(read_table(spark, tables_dir, "support_logs", ["ticket_id", "response_time"]))
+
+
 def run_ticket_log_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.ticket_log_latency(read_table(spark, tables_dir, "support_tickets"),
                                  read_table(spark, tables_dir, "support_logs"))

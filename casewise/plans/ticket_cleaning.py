@@ -47,7 +47,7 @@ def read_cleaned_tickets(spark: SparkSession, path: str) -> DataFrame:
 def clean_ticket_files(spark: SparkSession, raw_prefix: str, out_path: str,
                        quality_path: str | None = None) -> DataFrame:
     """Clean every raw ticket CSV under ``raw_prefix`` (recursively) into ``out_path``."""
-    return clean_ticket_frame(spark, csv_scan(spark, raw_prefix), out_path, quality_path)
+    return clean_ticket_frame(spark, csv_scan(spark, raw_prefix, multiline=True), out_path, quality_path)
 
 
 def run_clean_ticket_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

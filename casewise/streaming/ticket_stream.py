@@ -25,6 +25,7 @@ def raw_ticket_files(spark: SparkSession, raw_root: str, files_per_trigger: int
             .option("header", True)
             .option("escape", '"')
             .option("nullValue", NO_NULL_MARKER)
+            .option("multiLine", True)
             .option("recursiveFileLookup", True)
             .option("pathGlobFilter", "*.csv")
             .option("maxFilesPerTrigger", files_per_trigger)

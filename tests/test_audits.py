@@ -213,3 +213,11 @@ def test_component_latency_within_rank_tolerance(spark):
         for q, v in ((0.5, r.p50), (0.95, r.p95)):
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= 0.01 * n
+
+
+def test_undated_files_and_rows_are_reconciled_together(spark):
+    uploads = spark.createDataFrame([("support-logs/raw/h/odd.log", "x\n---\n")], "object_key string, content string")
+    cleaned = spark.createDataFrame([("support-logs/raw/h/odd.log",)], "source_file string")
+    loaded = spark.createDataFrame([(None,), (None,)], "timestamp timestamp_ntz")
+    rows = au.log_day_reconciliation(uploads, cleaned, loaded).collect()
+    assert [(r.day, r.files, r.cleaned_rows, r.warehouse_rows) for r in rows] == [(None, 1, 1, 2)]

@@ -11,6 +11,7 @@ import shutil
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from casewise.plans import ingest, log_table
 from casewise.plans.log_cleaning import clean_log_files
@@ -304,3 +305,20 @@ def test_manifest_snapshots_do_not_change_the_manifest(spark, scratch):
         results.append(sorted(map(tuple, load_stream.read_manifest(spark, f"{scratch}/m{every}").collect())))
     assert os.path.isdir(f"{scratch}/m1/snapshots") and not os.path.exists(f"{scratch}/m0/snapshots")
     assert results[0] == results[1] == [("b", "p/c", "t", 3, D(2025, 6, 2))]
+
+
+def test_failed_replacement_keeps_all_rows(spark, monkeypatch):
+    from casewise.plans.warehouse import fresh_warehouse
+    from casewise.sources import warehouse as store
+
+    table = f"{fresh_warehouse(spark, 'failed-replacement')}.support_logs"
+    rows = spark.createDataFrame([("INFO",), ("INFO",)], "log_level string")
+    for name in spark.table(table).columns:
+        if name != "log_level":
+            rows = rows.withColumn(name, F.lit(None).cast(spark.table(table).schema[name].dataType))
+    assert store.bulk_load(spark, rows.select(spark.table(table).columns), table).rows == 2
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_location", lambda *_: "nowhere://folder")
+        assert not store.replace_with_distinct(spark, table).succeeded
+    assert spark.table(table).count() == 2
+    assert store.replace_with_distinct(spark, table).succeeded and spark.table(table).count() == 1

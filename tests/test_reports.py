@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from casewise.operators import log_reports as lrep
 from casewise.operators import ticket_reports as trep
@@ -139,3 +140,17 @@ def test_fill_defaults_and_rename(spark):
     out = rename_field(fill_defaults(df, {"agent": "N/A", "n": 0}), "issuecat", "issue_category")
     assert out.columns == ["agent", "issue_category", "n"]
     assert [tuple(r) for r in out.collect()] == [("N/A", None, 3), ("N/A", "x", 0)]
+
+
+def test_absurd_values_do_not_break_the_reports(spark):
+    # One mistyped log line must not stop a report: made-up CPU and response times far out of range.
+    rows = spark.createDataFrame(
+        [("2025-06-30 10:00:00", "INFO", "a", "TCK1", 9 * 10**18, 1e15),
+         ("2025-06-30 11:00:00", "INFO", "a", "TCK1", 9 * 10**18, 1e15)],
+        "ts string, log_level string, user_agent string, ticket_id string, response_time long, cpu double",
+    ).selectExpr("cast(ts as timestamp_ntz) timestamp", "log_level", "user_agent", "ticket_id", "response_time", "cpu")
+    kpis = lrep.log_kpis(rows).first()
+    assert kpis.avg_cpu == 1e15 and kpis.avg_response_time == 9e18
+    assert lrep.response_trend(rows).first().avg_response == 9e18
+    assert lrep.cpu_trend(rows.withColumn("cpu", F.lit(0.0000004))).first().avg_cpu == 0.0000004
+    assert {1e15, 9e18} <= {r.value for r in lrep.log_report(rows).collect()}

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import types as T
 
 from casewise.operators import tickets as tk
+from casewise.plans.ingest import read_landed_tickets
 from casewise.plans.ticket_cleaning import clean_ticket_files
 from casewise.schemas import RAW_TICKETS
 from casewise.sources.csv import csv_scan
@@ -91,11 +92,12 @@ def test_cleaning_audit_law(spark):
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, scratch):
-    text = with_(agent='Smith, "Jr"', agent_feedback="", channel=" Web Form ", status=None)
+    text = with_(agent='Smith, "Jr"', agent_feedback="", channel=" Web\r\nForm \n", status=None)
     df = raw(spark, [text]).selectExpr("*", "DATE'2025-07-01' AS day")
     csv_day_sink(df, f"{scratch}/raw")
-    back = csv_scan(spark, f"{scratch}/raw").collect()
-    assert tuple(back[0]) == text
+    back = csv_scan(spark, f"{scratch}/raw", multiline=True).collect()
+    assert [tuple(r) for r in back] == [text]
+    assert [tuple(r)[1:] for r in read_landed_tickets(spark, f"{scratch}/raw").collect()] == [text]
 
 
 def test_mixed_case_header_and_quoted_commas(spark, scratch):
