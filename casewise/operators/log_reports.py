@@ -184,7 +184,7 @@ def log_report_partials(recent: DataFrame) -> DataFrame:
     Output: ``grouping`` (which key is grouped; 'all' for the whole input), the
     five key columns, and n, n_error, n_warning, cpu_sum, cpu_n, rt_sum, rt_n.
     Sums and counts merge by addition, so partials of separate inputs (stream
-    micro-batches, say) combine exactly.
+    micro-batches, say) combine.
     """
     keyed = recent.select(
         F.to_date("timestamp").alias("date"),

@@ -153,4 +153,4 @@ def test_absurd_values_do_not_break_the_reports(spark):
     assert kpis.avg_cpu == 1e15 and kpis.avg_response_time == 9e18
     assert lrep.response_trend(rows).first().avg_response == 9e18
     assert lrep.cpu_trend(rows.withColumn("cpu", F.lit(0.0000004))).first().avg_cpu == 0.0000004
-    assert {1e15, 9e18} <= {r.value for r in lrep.log_report(rows).collect()}
+    assert {1e15, 9e18} <= {r.value for r in lrep.log_report(rows, as_of="2025-06-30").collect()}
