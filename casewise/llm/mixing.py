@@ -80,10 +80,10 @@ def _position(share):
 
 def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
              schedules: Sequence[tuple[float, float]] = SCHEDULES, epochs: float = EPOCHS,
-             max_repeats: float = MAX_REPEATS) -> DataFrame:
+             max_repeats: float = MAX_REPEATS, carried: Sequence[str] = ("*",)) -> DataFrame:
     """How much of each document the mix takes, and where in training.
 
-    Returns one row per document: ``doc`` (all input columns, as a struct),
+    Returns one row per document: ``doc`` (the ``carried`` input columns, as a struct),
     ``source``, ``size`` (words), ``source_size``, ``target``, ``taken`` (words
     taken, repeats counted) and ``passes``, an array of (``position``,
     ``words``), one for each time the document is used.
@@ -95,7 +95,7 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", key: s
     or empty text has size 0 and is never taken; a null source is a source of
     its own; repeated rows count as separate documents.
     """
-    sized = docs.select(F.struct("*").alias("doc"), F.col(source).alias("source"),
+    sized = docs.select(F.struct(*carried).alias("doc"), F.col(source).alias("source"),
                         count_words(text).alias("size"), F.xxhash64(key).alias("draw"))
     sized = sized.withColumn("part", F.pmod("draw", F.lit(STREAM_PARTS)))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
@@ -139,7 +139,7 @@ def mix_sources(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the mix takes from each document, in the order of their first use."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return (plan_mix(docs)
+    return (plan_mix(docs, carried=["doc_id"])
             .select("doc.doc_id", "size", "source_size", "target", "taken",
                     F.try_element_at("passes", F.lit(1))["position"].alias("first_position"))
-            .orderBy(F.col("first_position").asc_nulls_last()))
+            .orderBy(F.col("first_position").asc_nulls_last(), "doc_id"))
