@@ -1,10 +1,10 @@
 """Byte-pair encoding and decoding of whole texts with a given vocabulary.
 
 Text is cut into short words by the vocabulary's pattern. A word starts as
-single bytes; an array holds the boundaries of its parts and, beside each, the
-rank of the pair that starts there. The pair of least rank is merged by deleting
-the boundary inside it and refreshing the two neighbouring ranks, until no pair
-has a rank. Encoded words are remembered by each worker.
+single bytes; one array holds its parts, from boundary to boundary, and one beside
+it the rank of the pair that starts at each. The pair of least rank is merged by
+deleting the boundary inside it and refreshing the two neighbouring ranks, until no
+pair has a rank. Encoded words are remembered by each worker.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import heapq
 import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -46,6 +47,37 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class RecentWords:
+    """Encoded words in two halves: when the recent half is full, it replaces the older one.
+
+    Words in use move back to the recent half, so common words outlast rare ones.
+    """
+
+    def __init__(self) -> None:
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def get_older(self, word: str) -> bytes | None:
+        return self.older.get(word)
+
+    def get(self, word: str) -> bytes | None:
+        encoded = self.recent.get(word)
+        if encoded is None:
+            encoded = self.older.get(word)
+            if encoded is not None:
+                self.add(word, encoded)
+        return encoded
+
+    def add(self, word: str, encoded: bytes) -> None:
+        if len(word) > LONG_WORD:
+            return
+        if len(self.recent) >= REMEMBERED_WORDS:
+            # The recent half keeps its identity: callers may hold its lookup.
+            self.older = self.recent.copy()
+            self.recent.clear()
+        self.recent[word] = encoded
+
+
 class BytePairCodec:
     """Encoder and decoder for a byte-level vocabulary in the JSON format of the ``tokenizers`` library."""
 
@@ -57,37 +89,43 @@ class BytePairCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
         id_of = {self.bytes_of[i]: i for i in ids.values()}
-        self.id_of = id_of
-        self.rank_of = {}
+        self.first_ids = [id_of.get(bytes([b]), -1) for b in range(256)]
+        # A pair of token ids is looked up as one number: left * size + right.
+        self.size = max(self.bytes_of) + 1
+        self.rank_of: dict[int, int] = {}
+        self.joined: list[int] = []
         for rank, (left, right) in enumerate(spec["model"]["merges"]):
-            pair = (bytes(letters[c] for c in left), bytes(letters[c] for c in right))
-            self.rank_of.setdefault(pair, rank)
+            self.rank_of.setdefault(ids[left] * self.size + ids[right], rank)
+            self.joined.append(ids[left + right])
+        self.first_ranks = {(a, b): self.rank_of.get(self.first_ids[a] * self.size + self.first_ids[b], NO_RANK)
+                            for a in range(256) for b in range(256)}
         self.words = regex.compile(WORDS)
         self.special_words = regex.compile("|".join(
             f"({regex.escape(t)})" for t in sorted(self.special, key=len, reverse=True))) if self.special else None
-        self.remembered: dict[str, bytes] = {}
-        self.remembered_spaced: dict[str, bytes] = {}
+        self.remembered = RecentWords()
+        self.remembered_spaced = RecentWords()
 
-    def _merge_short(self, word: bytes) -> list[bytes]:
-        rank_of = self.rank_of
-        cuts = list(range(len(word) + 1))
-        ranks = [rank_of.get((word[i:i + 1], word[i + 1:i + 2]), NO_RANK) for i in range(len(word) - 1)]
+    def _merge_short(self, word: bytes) -> list[int]:
+        rank_of, joined, size = self.rank_of.get, self.joined, self.size
+        parts = [self.first_ids[b] for b in word]
+        ranks = list(map(self.first_ranks.__getitem__, zip(word, word[1:])))
         while ranks:
             least = min(ranks)
             if least == NO_RANK:
                 break
             at = ranks.index(least)
-            del cuts[at + 1], ranks[at]
-            merged = word[cuts[at]:cuts[at + 1]]
+            parts[at] = merged = joined[least]
+            del parts[at + 1], ranks[at]
             if at < len(ranks):
-                ranks[at] = rank_of.get((merged, word[cuts[at + 1]:cuts[at + 2]]), NO_RANK)
+                ranks[at] = rank_of(merged * size + parts[at + 1], NO_RANK)
             if at:
-                ranks[at - 1] = rank_of.get((word[cuts[at - 1]:cuts[at]], merged), NO_RANK)
-        return [word[i:j] for i, j in zip(cuts, cuts[1:])]
+                ranks[at - 1] = rank_of(parts[at - 1] * size + merged, NO_RANK)
+        return parts
 
-    def _merge_long(self, word: bytes) -> list[bytes]:
+    def _merge_long(self, word: bytes) -> list[int]:
         """The same merges in the same order, with the pairs in a heap and the parts in a linked list."""
         n = len(word)
+        parts = [self.first_ids[b] for b in word]
         end, before = list(range(1, n + 1)), list(range(-1, n - 1))
         alive = [True] * n
         heap: list[tuple[int, int, int, int]] = []
@@ -95,46 +133,46 @@ class BytePairCodec:
         def push(i: int) -> None:
             j = end[i]
             if j < n:
-                rank = self.rank_of.get((word[i:j], word[j:end[j]]))
+                rank = self.rank_of.get(parts[i] * self.size + parts[j])
                 if rank is not None:
                     heapq.heappush(heap, (rank, i, j, end[j]))
 
         for i in range(n):
             push(i)
         while heap:
-            _, i, j, k = heapq.heappop(heap)
+            rank, i, j, k = heapq.heappop(heap)
             if not alive[i] or end[i] != j or end[j] != k:
                 continue
+            parts[i] = self.joined[rank]
             alive[j], end[i] = False, k
             if k < n:
                 before[k] = i
             push(i)
             if before[i] >= 0:
                 push(before[i])
-        return [word[i:end[i]] for i in range(n) if alive[i]]
+        return [parts[i] for i in range(n) if alive[i]]
+
+    def _merge(self, word: str) -> bytes:
+        raw = word.encode("utf-8", "replace")
+        parts = self._merge_short(raw) if len(raw) <= LONG_WORD else self._merge_long(raw)
+        return struct.pack(f"<{len(parts)}I", *parts)
 
     def _encode_word(self, word: str) -> bytes:
         encoded = self.remembered.get(word)
         if encoded is None:
-            raw = word.encode("utf-8", "replace")
-            parts = self._merge_short(raw) if len(raw) <= LONG_WORD else self._merge_long(raw)
-            encoded = np.array([self.id_of[p] for p in parts], "<u4").tobytes()
-            self._remember(self.remembered, word, encoded)
+            encoded = self._merge(word)
+            self.remembered.add(word, encoded)
         return encoded
 
-    @staticmethod
-    def _remember(where: dict[str, bytes], word: str, encoded: bytes) -> None:
-        if len(word) <= LONG_WORD:
-            if len(where) >= REMEMBERED_WORDS:
-                where.clear()
-            where[word] = encoded
-
     def _encode_part(self, part: str) -> bytes:
         return b"".join(map(self._encode_word, self.words.findall(part)))
 
     def _encode_spaced(self, part: str) -> bytes:
-        encoded = self._encode_part(" " + part)
-        self._remember(self.remembered_spaced, part, encoded)
+        encoded = self.remembered_spaced.get_older(part)
+        if encoded is None:
+            one_word = part.isascii() and (part.isalpha() or part.isdigit())
+            encoded = self._merge(" " + part) if one_word else self._encode_part(" " + part)
+        self.remembered_spaced.add(part, encoded)
         return encoded
 
     def _encode_plain(self, text: str) -> list[bytes]:
@@ -146,7 +184,7 @@ class BytePairCodec:
         if LOOSE_SPACE.search(text):
             starts = [i for i, p in enumerate(parts) if not i or p and not p[0].isspace()]
             parts = [" ".join(parts[i:j]) for i, j in zip(starts, [*starts[1:], len(parts)])]
-        known, encode = self.remembered_spaced.get, self._encode_spaced
+        known, encode = self.remembered_spaced.recent.get, self._encode_spaced
         return [self._encode_part(parts[0]), *[known(p) or encode(p) for p in parts[1:]]]
 
     def encode(self, text: str | None) -> np.ndarray:
