@@ -52,8 +52,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> st
     args = _parser().parse_args(argv)
     spark = spark or build_session("casewise-cli")
     if args.job == "clean-logs":
-        log_cleaning.write_cleaned_logs(log_cleaning.clean_log_files(log_cleaning.read_uploads(spark, args.tables)),
-                                        args.out)
+        log_cleaning.write_cleaned_logs(log_cleaning.read_uploads(spark, args.tables), args.out)
         return f"cleaned log files written to {args.out}"
     if args.job == "clean-tickets":
         results = ticket_cleaning.clean_ticket_frame(spark, read_table(spark, args.tables, "ticket_rows"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions import parse_bool, parse_log_timestamp, strip_ws
 from casewise.schemas import LOG_COLUMNS
+from casewise.session import stored
 
 RECORD_SEPARATOR = "---"
 
@@ -157,10 +158,10 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     """Per object key, the upload with the latest ``uploaded_at`` (ties: larger file_id).
 
     The choice is made on the metadata columns only: a partial aggregate
-    picks each key's latest upload, and the uploads it supersedes (re-uploads,
-    usually few) are removed by an anti-join on file_id. Adaptive execution
-    broadcasts that small set when its measured size allows, so the file
-    contents are never shuffled; a large set falls back to a shuffled join.
+    picks each key's latest upload, and the ids of the uploads it supersedes
+    (re-uploads, usually few) are stored first. The anti-join that removes them
+    is then planned with their real size: a small set is broadcast and the file
+    contents stay where they are; a large one falls back to a shuffled join.
     """
     meta = uploads.select("object_key", "uploaded_at", "file_id")
     latest = (meta.groupBy("object_key")
@@ -168,7 +169,7 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     superseded = (meta.join(latest, "object_key")
                   .where(F.col("file_id") != F.col("latest_id"))
                   .select("file_id"))
-    return uploads.join(superseded, on="file_id", how="left_anti")
+    return uploads.join(stored(superseded, "superseded-uploads"), on="file_id", how="left_anti")
 
 
 def spread_uploads(uploads: DataFrame, min_splits: int | None = None) -> DataFrame:
@@ -245,7 +246,7 @@ def decode_record_key(key: Column) -> list[Column]:
     ]
 
 
-def clean_logs(uploads: DataFrame) -> DataFrame:
+def clean_logs(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Log uploads (object_key, content, ...) -> cleaned rows with ``source_file``.
 
     Each upload row is one file and ``source_file`` is its object key; pass
@@ -254,9 +255,14 @@ def clean_logs(uploads: DataFrame) -> DataFrame:
     narrow stage: no shuffle, and every file's rows leave the task that read
     the file, which writes them as one output file. :func:`clean_log_records`
     is the same cleaning for records that arrive as separate rows.
+
+    With ``keep_empty`` a file without any cleaned record gives one row that is
+    NULL but for ``source_file``, so that writing the result replaces the file's
+    earlier output. Cleaned records always have a response time.
     """
+    explode = F.explode_outer if keep_empty else F.explode
     keys = uploads.select(F.col("object_key").alias("source_file"),
-                          F.explode(distinct_cleaned_records(F.col("content"))).alias("key"))
+                          explode(distinct_cleaned_records(F.col("content"))).alias("key"))
     return keys.select("source_file", *decode_record_key(F.col("key")))
 
 

@@ -24,20 +24,27 @@ def read_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lr.spread_uploads(read_table(spark, tables_dir, "log_files"))
 
 
-def clean_log_files(uploads: DataFrame) -> DataFrame:
-    """Cleaned rows of the latest upload of every object key, with ``source_file``."""
-    return lr.clean_logs(lr.latest_uploads(uploads)).select(*CLEANED_LOGS.fieldNames())
+def clean_log_files(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Cleaned rows of the latest upload of every object key, with ``source_file``.
 
+    ``keep_empty`` adds a row for each file without cleaned rows (see :func:`casewise.operators.log_records.clean_logs`).
+    """
+    return lr.clean_logs(lr.latest_uploads(uploads), keep_empty).select(*CLEANED_LOGS.fieldNames())
 
-def write_cleaned_logs(cleaned: DataFrame, out_path: str) -> None:
-    """One Parquet output per source file; a rerun replaces those files' outputs."""
-    parquet_source_sink(cleaned, out_path, "source_file")
+
+def write_cleaned_logs(uploads: DataFrame, out_path: str) -> None:
+    """Clean the uploads into one Parquet output per source file.
+
+    A rerun replaces those files' outputs, also of a file that has become
+    empty: its output is then one NULL row, which :func:`read_cleaned_logs` leaves out.
+    """
+    parquet_source_sink(clean_log_files(uploads, keep_empty=True), out_path, "source_file")
 
 
 def run_clean_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean every raw log file, write per-file Parquet, and read the result back."""
     out = work_dir(spark, "clean-log-files")
-    write_cleaned_logs(clean_log_files(read_uploads(spark, tables_dir)), out)
+    write_cleaned_logs(read_uploads(spark, tables_dir), out)
     return read_cleaned_logs(spark, out)
 
 

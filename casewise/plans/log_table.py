@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from casewise.operators import log_records as lr
 from casewise.plans.log_cleaning import read_uploads
 from casewise.schemas import CLEANED_LOGS, SUPPORT_LOGS
-from casewise.session import work_dir
+from casewise.session import stored, work_dir
 
 MANIFEST_SCHEMA = "source_file string, file_id bigint, uploaded_at timestamp_ntz"
 ROW_SCHEMA = T.StructType(
@@ -56,12 +56,13 @@ def applied_uploads(spark: SparkSession, table: str) -> DataFrame:
 
 def pending_uploads(spark: SparkSession, uploads: DataFrame, table: str) -> DataFrame:
     """The batch's latest upload per key, kept only when newer than the applied one."""
-    batch = lr.latest_uploads(uploads)
+    batch = uploads.select("object_key", "file_id", "uploaded_at")
     applied = applied_uploads(spark, table)
     newer_or_same = ((F.col("a.source_file") == F.col("b.object_key"))
                      & (F.struct(F.col("a.uploaded_at"), F.col("a.file_id"))
                         >= F.struct(F.col("b.uploaded_at"), F.col("b.file_id"))))
-    return batch.alias("b").join(applied.alias("a"), newer_or_same, "left_anti")
+    known = batch.alias("b").join(applied.alias("a"), newer_or_same, "left_semi").select("object_key", "file_id")
+    return lr.latest_uploads(uploads).join(stored(known, "known-uploads"), ["object_key", "file_id"], "left_anti")
 
 
 def cleaned_rows_with_markers(todo: DataFrame) -> DataFrame:
@@ -83,8 +84,8 @@ def apply_log_uploads(spark: SparkSession, uploads: DataFrame, table: str) -> No
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file")
      .parquet(f"{table}/rows"))
-    # The manifest is read again here before it is appended to, so the same
-    # uploads are selected; only their metadata columns are scanned.
+    # The choice of uploads is stored, so the same ones are selected again; only
+    # their metadata columns are scanned.
     (todo.select(F.col("object_key").alias("source_file"), "file_id", "uploaded_at")
      .write.mode("append").parquet(f"{table}/uploads"))
 

@@ -58,7 +58,7 @@ def _refresh(spark: SparkSession, partials: DataFrame, epoch_id: int, root: str,
     (state.withColumn("batch_id", F.lit(epoch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
-    shape(state).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
+    shape(state).repartition(1).write.mode("overwrite").parquet(f"{root}/{name}")
 
 
 def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewise.plans import ingest, log_table
-from casewise.plans.log_cleaning import clean_log_files
+from casewise.plans.log_cleaning import clean_log_files, write_cleaned_logs
 from casewise.plans.warehouse import fresh_warehouse, register_processed_folders
 from casewise.schemas import LOG_UPLOADS, RAW_TICKETS, SUPPORT_TICKETS
 from casewise.sources.sinks import parquet_source_sink, read_cleaned_logs
@@ -51,6 +51,24 @@ def test_per_source_file_output_round_trip_and_rerun_replaces(spark, scratch):
         assert len([f for f in os.listdir(os.path.join(scratch, d)) if f.endswith(".parquet")]) == 1
 
 
+def test_emptied_file_clears_its_cleaned_output_and_its_landed_records(spark, scratch):
+    full = uploads(spark, [(1, KEY_A, D(2025, 7, 4), rec(1)), (2, KEY_B, D(2025, 7, 5), rec(3))])
+    for emptied in ("", "no record", None):
+        write_cleaned_logs(full, f"{scratch}/clean")
+        assert read_cleaned_logs(spark, f"{scratch}/clean").count() == 2
+        write_cleaned_logs(uploads(spark, [(3, KEY_A, D(2025, 7, 6), emptied)]), f"{scratch}/clean")
+        assert [r.source_file for r in read_cleaned_logs(spark, f"{scratch}/clean").collect()] == [KEY_B]
+
+    counts = []
+    for i, df in enumerate((full, uploads(spark, [(3, KEY_A, D(2025, 7, 6), " \n---\n")]))):
+        cursor = f"{scratch}/cursor{i}"
+        ingest.init_cursor(spark, spark.createDataFrame([("support-logs", dt.date(2025, 7, 2))],
+                                                        "dataset string, last_day date"), cursor)
+        counts.append(ingest.land_log_days(spark, df, f"{scratch}/raw", cursor, dt.date(2025, 7, 31)).rows)
+    assert counts == [2, 0]
+    assert [r.source_file for r in ingest.read_landed_logs(spark, f"{scratch}/raw").collect()] == [KEY_B]
+
+
 def test_log_table_replaces_by_file_in_any_order_and_clears_empty_uploads(spark, scratch):
     ups = [(1, KEY_A, D(2025, 7, 4), rec(1)), (2, KEY_B, D(2025, 7, 5), rec(2)),
            (3, KEY_A, D(2025, 7, 9), rec(5) + "\n---\n" + rec(6)), (4, KEY_B, D(2025, 7, 9), "")]
@@ -251,17 +269,31 @@ def test_load_stream_loads_routed_files_and_replaces_new_versions(spark, scratch
     for _ in range(2):
         load_stream.stream_load_manifest(load_stream.event_batches(spark, f"{scratch}/events"), routes,
                                          f"{scratch}/manifest", f"{scratch}/ckpt", lake, wh).awaitTermination()
-    assert sorted((r.ticket_id, r.n) for r in spark.read.parquet(f"{wh}/support_tickets").collect()) == [
+    assert sorted((r.ticket_id, r.n) for r in load_stream.read_loaded_rows(spark, wh, "support_tickets").collect()) == [
         ("T1", 1), ("T2", 2)]
     put([("T3", 3)], 2)
     spark.createDataFrame([(2, D(2025, 6, 2), "ObjectCreated:Put", "b", encoded, 5)], OBJECT_EVENTS) \
         .coalesce(1).write.parquet(f"{scratch}/events/b")
     load_stream.stream_load_manifest(load_stream.event_batches(spark, f"{scratch}/events"), routes,
                                      f"{scratch}/manifest", f"{scratch}/ckpt", lake, wh).awaitTermination()
-    assert [(r.ticket_id, r.n) for r in spark.read.parquet(f"{wh}/support_tickets").collect()] == [("T3", 3)]
+    assert [(r.ticket_id, r.n) for r in load_stream.read_loaded_rows(spark, wh, "support_tickets").collect()] == [("T3", 3)]
     manifest = load_stream.read_manifest(spark, f"{scratch}/manifest").collect()
     assert [(r.object_key, r.size_bytes) for r in manifest] == [(key, 5)]
 
+    def arrive(name, *events):
+        spark.createDataFrame(list(events), OBJECT_EVENTS).coalesce(1).write.parquet(f"{scratch}/events/{name}")
+        load_stream.stream_load_manifest(load_stream.event_batches(spark, f"{scratch}/events"), routes,
+                                         f"{scratch}/manifest", f"{scratch}/ckpt", lake, wh).awaitTermination()
+        return [r.ticket_id for r in load_stream.read_loaded_rows(spark, wh, "support_tickets").collect()]
+
+    put([], 3)
+    assert arrive("c", (3, D(2025, 6, 3), "ObjectCreated:Put", "b", encoded, 0)) == []
+    put([("T4", 4)], 4)
+    assert arrive("d", (4, D(2025, 6, 4), "ObjectCreated:Put", "b", encoded, 5)) == ["T4"]
+    os.remove(f"{lake}/b/{key}")
+    assert arrive("e", (6, D(2025, 6, 6), "ObjectRemoved:Delete", "b", encoded, None)) == []
+    assert arrive("f", (5, D(2025, 6, 5), "ObjectCreated:Put", "b", encoded, 5)) == []
+
 
 def test_parquet_scan_merges_file_schemas(spark, scratch):
     from casewise.sources.warehouse import parquet_scan

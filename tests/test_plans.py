@@ -7,6 +7,7 @@ from casewise.operators import audits as au
 from casewise.operators import log_reports as lrep
 from casewise.operators import ticket_reports as trep
 from casewise.plans import log_cleaning as lc
+from casewise.plans import log_table
 from casewise.plans import reports as rp
 from casewise.sources.tables import read_table
 
@@ -53,6 +54,17 @@ def test_log_cleaning_moves_no_records(spark):
     assert "hashpartitioning(source_file" not in physical and "content" not in physical.split("Exchange")[-1]
 
 
+def test_file_text_is_not_shuffled_when_upload_metadata_is_over_the_broadcast_limit(spark, scratch):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    uploads = read_table(spark, H.tables_dir("sf0.01"), "log_files")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    try:
+        for df in (lc.clean_log_files(uploads), log_table.pending_uploads(spark, uploads, f"{scratch}/table")):
+            assert "Exchange hashpartitioning" not in plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_results_do_not_depend_on_partition_count(spark):
     d = H.tables_dir("odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
