@@ -101,6 +101,22 @@ def test_embedding_groups_match_all_pairs(spark):
                      **{len(vectors) + i: (0, len(vectors) + i) for i in range(len(odd))}}
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of vocabularies")
+def test_words_encode_alike_by_scan_by_heap_and_when_few_are_remembered(monkeypatch):
+    with open(bpe.vocabulary_path(), encoding="utf-8") as file:
+        codec = bpe.BytePairCodec(file.read())
+    letters = np.random.default_rng(3).choice(list("aeinrst é1"), (300, 12))
+    words = ["".join(row) for row in letters] + ["", "a", "é", "aaaaaaa"]
+    for word in words:
+        assert codec._merge_short(word.encode()) == codec._merge_long(word.encode())
+    text = " ".join(words * 2)
+    expected = codec.encode(text).tolist()
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 5)
+    codec.remembered, codec.remembered_spaced = bpe.RecentWords(), bpe.RecentWords()
+    assert codec.encode(text).tolist() == expected
+    assert codec.decode(codec.encode(text)) == text
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of vocabularies")
 def test_tokens_match_the_reference_tokenizer(spark):
     from tokenizers import Tokenizer
