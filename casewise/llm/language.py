@@ -145,10 +145,10 @@ class ByteNetwork:
 
 
 def train_network(docs: DataFrame, text: str = "text", lang: str = "lang",
-                  sample: int = SAMPLE_DOCUMENTS) -> ByteNetwork | None:
+                  sample: int = SAMPLE_DOCUMENTS, key: str = "doc_id") -> ByteNetwork | None:
     """Train on a bounded sample of the labelled documents; None if there are none."""
     words: dict[str, list[bytes]] = {}
-    for label, value in labelled_sample(docs, lang, text, sample):
+    for label, value in labelled_sample(docs, lang, text, sample, key):
         words.setdefault(label, []).extend(byte_words(value))
     words = {k: v for k, v in sorted(words.items()) if v}
     if not words:

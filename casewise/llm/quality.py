@@ -129,9 +129,9 @@ def fit_grades(texts: list[str], grades: list[int], rounds: int = ROUNDS, decay:
 
 
 def train_grades(rated: DataFrame, text: str = "text", grade_column: str = "grade",
-                 sample: int = SAMPLE_DOCUMENTS) -> GradeModel | None:
+                 sample: int = SAMPLE_DOCUMENTS, key: str = "doc_id") -> GradeModel | None:
     """Fit on a bounded sample of rated documents; None unless at least two grades occur."""
-    pairs = labelled_sample(rated, grade_column, text, sample)
+    pairs = labelled_sample(rated, grade_column, text, sample, key)
     if len({g for g, _ in pairs}) < 2:
         return None
     return fit_grades([t for _, t in pairs], [int(g) for g, _ in pairs])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,20 +11,25 @@ def held_out(key: str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, label: str, text: str, per_label: int) -> list[tuple[object, str]]:
-    """About ``per_label`` (label, text) pairs of each label, chosen by a hash of the text.
+def labelled_sample(docs: DataFrame, label: str, text: str, per_label: int,
+                    key: str = "doc_id") -> list[tuple[object, str]]:
+    """About ``per_label`` (label, text) pairs of each label, chosen by a hash of key and text.
 
     Counts the rows of each label first, then keeps the matching share of each.
+    Copies of a text are drawn one by one, as their keys differ. No label gives
+    more than twice ``per_label`` pairs, and none takes the room of another.
     Rows without a label or text are left out. The number of labels is taken to
     be small: one row for each reaches the driver, besides the sample.
     """
-    usable = docs.select(F.col(label).alias("label"), F.col(text).alias("text")).dropna()
+    usable = docs.select(F.col(label).alias("label"), F.col(text).alias("text"),
+                         F.xxhash64(key, text).alias("draw")).dropna()
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     if not counts:
         return []
     share = F.lit(0.0)
     for value, count in counts.items():
         share = F.when(F.col("label") == F.lit(value), min(1.0, per_label / count)).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    chosen = usable.where(drawn < share).orderBy("label", F.xxhash64("text"), "text").limit(2 * per_label * len(counts))
-    return [(r["label"], r["text"]) for r in chosen.collect()]
+    drawn = F.pmod("draw", F.lit(1_000_003)) / 1_000_003
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
+    chosen = usable.where(drawn < share).withColumn("place", place).where(F.col("place") <= 2 * per_label)
+    return [(r["label"], r["text"]) for r in chosen.orderBy("label", "place").collect()]

@@ -159,6 +159,14 @@ def test_language_of_held_out_documents(spark):
     assert labelled_sample(docs.limit(0), "lang", "text", 5) == []
 
 
+def test_copies_of_one_text_leave_room_for_other_labels(spark):
+    for copied in ("copy 1", "copy 2", "copy 3", "copy 4", "copy 5", "copy 6", "copy 7", "copy 8"):
+        rows = [(i, copied, "en") for i in range(600)] + [(1000 + i, f"text {i}", "es") for i in range(30)]
+        docs = spark.createDataFrame(rows + [(None, copied, "fr")] * 300, "doc_id long, text string, lang string")
+        found = Counter(label for label, _ in labelled_sample(docs, "lang", "text", 50))
+        assert 25 <= found["en"] <= 100 and found["es"] == 30 and found["fr"] <= 100
+
+
 def test_repeated_spans_match_brute_force(spark):
     shared = prose(1, 60)
     values = ODD + [f"{prose(i, 40)} {shared} {prose(i + 50, 20)}" for i in range(5)] + [prose(9, 35), prose(9, 35),
