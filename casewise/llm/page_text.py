@@ -2,7 +2,7 @@
 
 Pages of one host share menus, notices and boxes. Every block element of a page
 is hashed, and Spark counts on how many different articles of the host each hash
-occurs; those that recur are the host's template and are deleted. What HTML
+occurs; those in a good share of them are the host's template and are deleted. What HTML
 itself marks as furniture (navigation, footers, forms, scripts, elements named
 after adverts or comments) goes as well, so that hosts with few pages are
 cleaned too.
@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from casewise.llm.storage import stored
 from casewise.sources.tables import read_table
 
-# An element is part of a host's template if it occurs with this many different articles.
+# An element is part of a host's template if it occurs with this many different articles
+# and with a share of all the host's articles. Parts of a site have templates of their own,
+# so a small share is enough; inside an article, where boxes hold its tables and lists, it is not.
 TEMPLATE_ARTICLES = 5
+TEMPLATE_SHARE = 0.01
+TEMPLATE_SHARE_INSIDE = 0.1
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -38,18 +42,25 @@ FURNITURE_NAMES = frozenset(
     "cookies copyright disclaimer disqus footer gdpr menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo promotion recommended related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
+# Words that go with them in an id such as "related-posts".
+COMPANION_NAMES = frozenset("area bar block box buttons container form links list posts section wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _name_words(named: str) -> set[str] | frozenset[str]:
+    return {w.lower() for w in _NAME_WORD.findall(named)} if named else frozenset()
+
+
 class Element:
     """An element with its children: elements and pieces of text."""
 
-    __slots__ = ("tag", "names", "children", "parent", "holds_article")
+    __slots__ = ("tag", "names", "id_names", "children", "parent", "holds_article")
 
     def __init__(self, tag: str, attributes: list[tuple[str, str | None]], parent: Element | None):
-        named = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v)
         self.tag, self.parent, self.children = tag, parent, []
-        self.names = {w.lower() for w in _NAME_WORD.findall(named)} if named else frozenset()
+        self.names = _name_words(" ".join(v for k, v in attributes if k in ("class", "role") and v))
+        self.id_names = _name_words(" ".join(v for k, v in attributes if k == "id" and v))
         self.holds_article = False
 
 
@@ -103,13 +114,26 @@ def parse_page(html: str | None) -> Element:
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:
+    """Whether the element's tag or names mark it as page furniture.
+
+    Ids inside an article are mostly made from its headings ("related-work"), so there
+    an id counts only if all of it names furniture, and never on a section. Headings of
+    an article always stay.
+    """
     if element.tag in FURNITURE:
         return True
     if element.holds_article or element.tag in ("html", "body", "main"):
         return False
-    if element.tag == "header" or "header" in element.names:
+    if element.tag == "header" or "header" in element.names or "header" in element.id_names:
         return not in_article
-    return not FURNITURE_NAMES.isdisjoint(element.names)
+    if not in_article:
+        return not (FURNITURE_NAMES.isdisjoint(element.names) and FURNITURE_NAMES.isdisjoint(element.id_names))
+    if element.tag in HEADINGS:
+        return False
+    if not FURNITURE_NAMES.isdisjoint(element.names):
+        return True
+    return (element.tag != "section" and not FURNITURE_NAMES.isdisjoint(element.id_names)
+            and element.id_names <= FURNITURE_NAMES | COMPANION_NAMES)
 
 
 def _walk(element: Element, into: list[str], deleted: set[int] | None = None, in_article: bool = False,
@@ -122,7 +146,7 @@ def _walk(element: Element, into: list[str], deleted: set[int] | None = None, in
             into.append(node)
             continue
         if clean and (_is_furniture(node, inside) or deleted and node.tag in BOXES and not node.holds_article
-                      and box_hash(node) in deleted):
+                      and box_hash(node, inside) in deleted):
             into.append(" ")
             continue
         inside = inside or node.tag in ("article", "main")
@@ -138,10 +162,11 @@ def _text(element: Element) -> str:
     return " ".join("".join(parts).split())
 
 
-def box_hash(box: Element) -> int:
-    """Hash of a box: its tag, the tags of its children and all its text."""
+def box_hash(box: Element, in_article: bool) -> int:
+    """Hash of a box: its tag, the tags of its children and all its text; odd if it lies inside an article."""
     tags = ",".join(c.tag for c in box.children if isinstance(c, Element))
-    return xxhash.xxh64_intdigest(f"{box.tag}>{tags}>{_text(box)}".encode("utf-8", "replace")) - 2**63
+    digest = xxhash.xxh64_intdigest(f"{box.tag}>{tags}>{_text(box)}".encode("utf-8", "replace")) - 2**63
+    return digest & ~1 | in_article
 
 
 def page_boxes(root: Element) -> tuple[set[int], int]:
@@ -150,16 +175,17 @@ def page_boxes(root: Element) -> tuple[set[int], int]:
     The article is known by its title and longest paragraph, so that copies of a page count once.
     """
     boxes, blocks, title = set(), [""], ""
-    stack = [root]
+    stack = [(root, False)]
     while stack:
-        node = stack.pop()
+        node, inside = stack.pop()
         if node.tag in BOXES and not node.holds_article:
-            boxes.add(box_hash(node))
+            boxes.add(box_hash(node, inside))
         elif node.tag == "title":
             title = title or _text(node)
         elif node.tag == "p":
             blocks.append(_text(node))
-        stack += [c for c in node.children if isinstance(c, Element)]
+        inside = inside or node.tag in ("article", "main")
+        stack += [(c, inside) for c in node.children if isinstance(c, Element)]
     return boxes, xxhash.xxh64_intdigest(f"{title}\n{max(blocks, key=len)}".encode("utf-8", "replace")) - 2**63
 
 
@@ -186,12 +212,16 @@ def main_text(html: str | None, template: set[int] | None = None) -> str:
 
 
 def site_templates(pages: DataFrame, html: str, url: str, key: str, least: int = TEMPLATE_ARTICLES) -> DataFrame:
-    """Template boxes of each page: ``key`` and ``template``, an array of hashes; pages without any are left out."""
+    """Template boxes of each page: ``key`` and ``template``, an array of hashes; pages without any are left out.
+
+    A box is template if at least ``least`` different articles of the host hold it, and the share of them all
+    that :data:`TEMPLATE_SHARE` or, for boxes inside an article, :data:`TEMPLATE_SHARE_INSIDE` asks for.
+    """
     def boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(page.as_py(), host.as_py(), box, article)
                     for page, host, text in zip(*batch.columns)
-                    for found, article in [page_boxes(parse_page(text.as_py()))] for box in found]
+                    for found, article in [page_boxes(parse_page(text.as_py()))] for box in (None, *found)]
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
@@ -200,9 +230,14 @@ def site_templates(pages: DataFrame, html: str, url: str, key: str, least: int =
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     found = (pages.select(F.col(key).alias("key"), host.alias("host"), F.col(html).alias("html"))
              .mapInArrow(boxes, "key long, host string, box long, article long"))
+    share = F.when(F.col("box").bitwiseAND(F.lit(1)) == 1, TEMPLATE_SHARE_INSIDE).otherwise(TEMPLATE_SHARE)
+    # Each page also has a row without a box: these count the host's articles, those without boxes included.
     found = stored(found, "page-boxes")
-    recurring = (found.select("host", "box", "article").distinct().groupBy("host", "box").count()
-                 .where(F.col("count") >= least).select("host", "box"))
+    articles = (found.where("box is null").select("host", "article").distinct().groupBy("host")
+                .agg(F.count("*").alias("articles")))
+    recurring = (found.where("box is not null").select("host", "box", "article").distinct().groupBy("host", "box")
+                 .count().where(F.col("count") >= least).join(stored(articles, "host-articles"), "host")
+                 .where(F.col("count") >= F.col("articles") * share).select("host", "box"))
     return found.join(recurring, ["host", "box"]).groupBy("key").agg(F.collect_set("box").alias("template"))
 
 

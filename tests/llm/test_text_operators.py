@@ -145,6 +145,20 @@ def test_main_text_without_template_and_furniture(spark):
                      **{10 + i: "A copied article" for i in range(6)}, 20: "", 21: "", 22: "deep"}
 
 
+def test_articles_keep_rare_shared_boxes_and_named_headings(spark):
+    page = ('<title>T{0}</title><body><article><h1>Art {0}</h1><h2 id="social-history">History</h2><p>Text of {0}</p>'
+            '<section id="related-work">Work {0}</section><div id="related-posts">More</div><ul><li>Follow us</li></ul>{1}'
+            '</article></body>')
+    rows = [(i, "http://a.org/", page.format(i, "<table><tr><td>Shared data</td></tr></table>" if i < 5 else ""))
+            for i in range(80)]
+    rows += [(100 + i, "http://b.org/", f"<title>U{i}</title><p>Plain {i}</p>" + "<ul><li>Rule</li></ul>" * (i < 5))
+             for i in range(80)]
+    found = {r.key: r.text for r in page_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Art {i} History Text of {i} Work {i}" + " Shared data" * (i < 5) for i in range(80)},
+                     **{100 + i: f"Plain {i}" for i in range(80)}}
+
+
 def test_language_of_held_out_documents(spark):
     draw = np.random.default_rng(0)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["zor", "xen", "quu"]}
