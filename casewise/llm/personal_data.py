@@ -24,8 +24,7 @@ class Kind:
     quantifiers and the look-behinds that let a match start only where a run
     starts. ``needs`` is a cheap pattern without which ``pattern`` cannot match.
     A span scores ``base``, plus 0.3 if one of the ``context`` words stands
-    within 40 characters before it and after the last match of its kind; it
-    counts from a score of 0.5.
+    within 40 characters before it; it counts from a score of 0.5.
     """
 
     name: str
@@ -35,14 +34,23 @@ class Kind:
     context: str
 
 
+# Characters of an account number by the country that starts it, the usual blanks not counted.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNT = "|".join(rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                    for length, countries in ACCOUNT_LENGTHS.items())
+
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          "@", 0.7, "mail|contact|write"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.5, "ip|address|host|server"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][\x20-]?[0-9]", 0.6, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.5, "phone|tel|call|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}",
-         0.6, "iban|account|konto|bank"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}", 0.6, "iban|account|konto|bank"),
     # Nine digits prove little by themselves: these count only next to a context word.
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]-[0-9]{2}-[0-9]",
          0.3, "ssn|social security|national id"),
@@ -117,8 +125,13 @@ def _proposed(text: Column, kind: Kind) -> Column:
 
 def _spans(pieces: Column, kind: Kind) -> Column:
     """Confirmed spans among the pieces: (kind, start, end, score), offsets in code points."""
-    def span(ends: Column, i: Column) -> Column:
-        near = F.lower(F.right(F.element_at(pieces, i - 1), F.lit(CONTEXT_CHARS)))
+    width = F.lit(CONTEXT_CHARS)
+
+    def span(ends: Column, tails: Column, i: Column) -> Column:
+        # A match has two characters at least, so this many pieces hold the whole context.
+        joined = F.array_join(F.slice(tails, F.greatest(i - width, F.lit(1)), F.least(i - 1, width)), "")
+        last = F.element_at(tails, i - 1)
+        near = F.lower(F.right(F.when(F.char_length(last) < width, joined).otherwise(last), width))
         score = F.when(near.rlike(rf"\b(?:{kind.context})"), kind.base + CONTEXT_GAIN).otherwise(kind.base)
         return F.struct(F.lit(kind.name).alias("kind"), F.element_at(ends, i - 1).alias("start"),
                         F.element_at(ends, i).alias("end"), score.alias("score"))
@@ -126,7 +139,9 @@ def _spans(pieces: Column, kind: Kind) -> Column:
     places = F.filter(F.sequence(F.lit(2), F.size(pieces), F.lit(2)),
                       lambda i: _confirmed(kind.name, F.element_at(pieces, i)))
     ends = _running_ends(F.transform(pieces, F.char_length))
-    found = F.flatten(F.transform(F.array(ends), lambda e: F.transform(places, lambda i: span(e, i))))
+    tails = F.transform(pieces, lambda p: F.right(p, width))
+    found = F.flatten(F.transform(F.array(F.struct(ends.alias("ends"), tails.alias("tails"))),
+                                  lambda e: F.transform(places, lambda i: span(e["ends"], e["tails"], i))))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
     return F.when(F.size(pieces) > 1, F.filter(found, lambda s: s["score"] >= LEAST_SCORE)).otherwise(none)
 

@@ -216,7 +216,8 @@ def test_personal_data_spans_and_masking(spark):
     # Made-up addresses and numbers; the card and account numbers are the usual public examples.
     values = ODD + ["a@b.c_x@d.ee and a@b@c.d", "1.2.3.4.5 256.1.1.1 10.0.0.1", "card 4111 1111 1111 1111, 4111111111111112",
                     "tel +1 (017) 555-7713", "iban DE89 3704 0044 0532 0130 00 ssn 123-45-6789 or 123-45-6789",
-                    "me@x.org " * 700]
+              "me@x.org " * 700, "DE89 3704 0044 0532 0130 00 BIC: X", "to DE89 3704 0044 0532 0130 00 Please",
+              "NO93 8601 1117 947 GB82WEST12345698765432 ssn" + " " * 38 + "123-45-6789"]
     rows = {r.doc.doc_id: [(s.kind, s.start, s.end) for s in r.spans]
             for r in personal_data.find_personal_data(texts(spark, values)).collect()}
     n = len(ODD)
@@ -225,8 +226,10 @@ def test_personal_data_spans_and_masking(spark):
     assert rows[n + 1] == [("ip", 0, 7), ("ip", 20, 28)]
     assert rows[n + 2] == [("card", 5, 24)]
     assert rows[n + 3] == [("phone", 4, 21)]
-    assert [k for k, _, _ in rows[n + 4]] == ["iban", "national_id"]
+    assert [k for k, _, _ in rows[n + 4]] == ["iban", "national_id", "national_id"]
     assert rows[n + 5] == [("email", 9 * i, 9 * i + 8) for i in range(700)]
+    assert rows[n + 6] == [("iban", 0, 27)] and rows[n + 7] == [("iban", 3, 30)]
+    assert rows[n + 8] == [("iban", 0, 18), ("iban", 19, 41)]
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(texts(spark, values)).collect()}
     assert [masked[i] for i in range(n)] == ODD
     assert masked[n + 3] == "tel <phone>"
