@@ -15,7 +15,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -233,10 +233,12 @@ def decode_tokens(spark: SparkSession, ids: str | Column, path: str) -> Column:
     return decoded(ids)
 
 
-def encode_documents(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id",
+                     carried: Sequence[str] = ()) -> DataFrame:
     """Encode every text and decode it again.
 
-    Returns the key, ``n_tokens``, ``ids`` (an array of integers) and two digests.
+    Returns the key, ``n_tokens``, ``ids`` (an array of integers), two digests and
+    the ``carried`` input columns, in the order of the input.
     ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers,
     ``decoded_sha256`` the decoded text in UTF-8. Null texts count as empty;
     repeated rows stay.
@@ -254,11 +256,14 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text", key: str =
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0), pa.array(counts),
                      pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32))),
-                     pa.array([hashlib.sha256(i.tobytes()).hexdigest() for i in ids]), pa.array(back)],
-                    ["key", "n_tokens", "ids", "ids_sha256", "decoded_sha256"])
-
-    return (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-            .mapInArrow(encoded, "key long, n_tokens long, ids array<int>, ids_sha256 string, decoded_sha256 string")
+                     pa.array([hashlib.sha256(i.tobytes()).hexdigest() for i in ids]), pa.array(back),
+                     *some.columns[2:]],
+                    ["key", "n_tokens", "ids", "ids_sha256", "decoded_sha256", *carried])
+
+    schema = "key long, n_tokens long, ids array<int>, ids_sha256 string, decoded_sha256 string"
+    schema += "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in carried)
+    return (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), *carried)
+            .mapInArrow(encoded, schema)
             .withColumnRenamed("key", key))
 
 

@@ -125,15 +125,19 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", key: s
             .select("doc", "source", "size", "source_size", "target", "taken", "passes"))
 
 
-def mix_sources(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+def mix_sources(docs: DataFrame, text: str = "text", key: str = "doc_id", position: str | None = None,
+                **options) -> DataFrame:
     """The training corpus: the documents in training order, repeated as often as the mix uses them.
 
-    Columns are those of ``docs``. Documents are kept whole: the one that a
-    source's target cuts is used if at least half of it was wanted. Options are
-    those of :func:`plan_mix`.
+    Columns are those of ``docs`` and, if ``position`` names one, the training
+    position: files do not keep the order of rows, but sorting by position and
+    ``key`` restores it. Documents are kept whole: the one that a source's
+    target cuts is used if at least half of it was wanted. Options are those of
+    :func:`plan_mix`.
     """
-    used = plan_mix(docs, text, **options).select("doc", "size", F.explode("passes").alias("pass"))
-    return used.where(F.col("pass.words") * 2 >= F.col("size")).orderBy("pass.position").select("doc.*")
+    used = plan_mix(docs, text, key=key, **options).select("doc", "size", F.explode("passes").alias("pass"))
+    ordered = used.where(F.col("pass.words") * 2 >= F.col("size")).orderBy("pass.position", f"doc.{key}")
+    return ordered.select("doc.*", *([F.col("pass.position").alias(position)] if position else []))
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame; all but the
-last keep the columns of the documents table. :func:`run` writes the result of
+last keep the columns of the documents table, and mixing adds the training
+position, by which the result is sorted. :func:`run` writes the result of
 every stage as Parquet and reads it back for the next one, so a lost executor
 costs at most one stage's tasks.
 """
@@ -46,12 +47,12 @@ def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each source up to its target, in training order; documents may repeat."""
-    return mix_sources(docs)
+    return mix_sources(docs, position="position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return encode_documents(docs, vocabulary_path())
+    """Token ids of each document, in training order and with its position."""
+    return encode_documents(docs.orderBy("position", "doc_id"), vocabulary_path(), carried=["position"])
 
 
 STAGES = [

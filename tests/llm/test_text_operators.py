@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from casewise.llm import (bpe, embedding_links, grouping, language, mixing, page_text, personal_data, quality,
                           repeated_spans, simhash, winnowing)
 from casewise.llm.samples import held_out, labelled_sample
@@ -251,6 +252,18 @@ def test_grades_of_held_out_texts():
     assert (np.diff(model.thresholds) > 0).all()
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of vocabularies")
+def test_encoded_corpus_keeps_the_training_order(spark, scratch):
+    docs = spark.createDataFrame([(i, prose(i, 20), "abc"[i % 3]) for i in range(200)],
+                                 "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    expected = [r.doc_id for r in mixed.collect()]
+    mixed.repartition(7).write.parquet(f"{scratch}/mixed")
+    rows = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch}/mixed"), "").collect()
+    assert [r.doc_id for r in rows] == expected
+    assert [r.position for r in rows] == sorted(r.position for r in rows)
+
+
 def test_source_targets_and_taken_words(spark):
     values = [(i, prose(i, 1 + i % 40), [None, "a", "b", "c", "c", "c"][i % 6]) for i in range(600)] + [(700, None, "d")]
     docs = spark.createDataFrame(values, "doc_id long, text string, source string")
