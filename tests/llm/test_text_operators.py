@@ -102,6 +102,27 @@ def test_embedding_groups_match_all_pairs(spark):
                      **{len(vectors) + i: (0, len(vectors) + i) for i in range(len(odd))}}
 
 
+@pytest.mark.parametrize("common", [2.0, 6.0])
+def test_near_vectors_with_a_common_direction_are_found(spark, common):
+    draw = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    base = unit(unit(draw.normal(size=(400, 64))) + common * np.eye(64)[0])
+    across = unit(draw.normal(size=(400, 64)) * (np.arange(64) > 0))
+    vectors = np.vstack([base, unit(base + 0.31 * across)])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    found = {(r.a, r.b) for r in embedding_links.similar_vectors(rows).collect()}
+    cosines = np.triu(unit(vectors) @ unit(vectors).T, 1)
+    expected = set(zip(*(i.tolist() for i in np.nonzero(cosines >= 0.95))))
+    assert len(expected) >= 300 and found <= expected and len(found) >= 0.995 * len(expected)
+
+
+def test_vectors_of_each_length_link(spark):
+    vectors = [[1.0, 2.0, 3.0]] * 3 + [[1.0, 0.0], [1.0, 0.0], [1.0, 0.01], [0.0, 1.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = {r.key: (r.n_links, r.group) for r in embedding_links.embedding_groups(rows).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of vocabularies")
 def test_words_encode_alike_by_scan_by_heap_and_when_few_are_remembered(monkeypatch):
     with open(bpe.vocabulary_path(), encoding="utf-8") as file:
