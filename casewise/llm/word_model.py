@@ -34,7 +34,7 @@ NEIGHBOURS = 32
 FEATURE_ROWS = 1 << 15
 ROUNDS = 2
 STEP_TOKENS = 256
-LEARNING_RATE = 0.8
+LEARNING_RATE, RATE_POWER = 1.0, 0.65
 FREQUENT_WORDS = 1 << 17
 TEXTS_AT_ONCE = 64
 BYTES_AT_ONCE = 1 << 21
@@ -141,10 +141,10 @@ def gradient_step(weights: np.ndarray, visits: np.ndarray, rows: np.ndarray, cla
     errors = class_chances(weights, rows)
     errors[np.arange(len(rows)), classes] -= 1
     visits[0] += 1
-    weights[0] -= 4 * LEARNING_RATE * errors.mean(0)
+    weights[0] -= 4 * LEARNING_RATE * errors.mean(0) / visits[0] ** (RATE_POWER - 0.5)
     for column in rows.T:
         visits[column] += 1
-        weights[column] -= errors * (LEARNING_RATE / np.sqrt(visits[column]))[:, None]
+        weights[column] -= errors * (LEARNING_RATE / visits[column] ** RATE_POWER)[:, None]
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
@@ -217,31 +217,33 @@ class WordModel:
     weights: np.ndarray
 
 
-def _improved(texts: DataFrame, weights: np.ndarray, class_of: np.ndarray) -> np.ndarray:
-    """One round of gradient steps over ``texts``, averaged over the tasks that took them."""
-    sent = texts.sparkSession.sparkContext.broadcast((weights, class_of))
+def _improved(texts: DataFrame, weights: np.ndarray, visits: np.ndarray,
+              class_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One round of gradient steps over ``texts``: the weights and visits averaged over the tasks that took them."""
+    sent = texts.sparkSession.sparkContext.broadcast((weights, visits, class_of))
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, classes = sent.value
-        mine = start.copy()
-        visits = np.zeros(FEATURE_ROWS, np.float32)
+        start, before, classes = sent.value
+        mine, seen = start.copy(), before.copy()
         for _, some in _texts(batches):
             tokens, kinds, counts = token_stream(some)
             rows = features(tokens, kinds, counts)
             for at in range(0, len(tokens), STEP_TOKENS):
-                gradient_step(mine, visits, rows[at:at + STEP_TOKENS], classes[kinds[at:at + STEP_TOKENS]])
-        if visits.any():
-            sums = np.concatenate((mine * visits[:, None], visits[:, None]), 1)
+                gradient_step(mine, seen, rows[at:at + STEP_TOKENS], classes[kinds[at:at + STEP_TOKENS]])
+        used = seen - before
+        if used.any():
+            sums = np.column_stack((mine * used[:, None], used, seen * (used > 0), used > 0)).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
 
     read = lambda row: np.frombuffer(row.sums, np.float32)
     parts = texts.mapInArrow(trained, "sums binary").rdd.map(read)
     sums = parts.treeAggregate(np.zeros(1, np.float32), np.add, np.add, depth=3)
     if len(sums) == 1:
-        return weights
+        return weights, visits
     sums = sums.reshape(FEATURE_ROWS, -1)
-    visits = sums[:, -1:]
-    return np.where(visits > 0, sums[:, :-1] / np.maximum(visits, 1), weights)
+    used, seen, tasks = sums[:, -3:].T
+    return (np.where(used[:, None] > 0, sums[:, :-3] / np.maximum(used, 1)[:, None], weights),
+            np.where(used > 0, seen / np.maximum(tasks, 1), visits))
 
 
 def train_word_model(docs: DataFrame, text: str = "text") -> tuple[WordModel, DataFrame]:
@@ -259,10 +261,10 @@ def train_word_model(docs: DataFrame, text: str = "text") -> tuple[WordModel, Da
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n").toPandas()
     keys = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    weights = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
+    weights, visits = np.zeros((FEATURE_ROWS, CLASSES), np.float32), np.zeros(FEATURE_ROWS, np.float32)
     for part in range(ROUNDS):
         share = F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part
-        weights = _improved(texts.where(share), weights, class_of)
+        weights, visits = _improved(texts.where(share), weights, visits, class_of)
     model = WordModel(int(sizes[0].sum()), int(sizes[1].sum()), keys[order], frequent["n"].to_numpy(np.int64)[order],
                       class_of, np.log10(sizes[0] + 0.5 * (sizes[1] + 1)), weights)
     return model, words.select("word", "n")

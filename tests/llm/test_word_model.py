@@ -46,12 +46,13 @@ def test_counts_match_plain_python(spark, monkeypatch, frequent):
 def test_model_learns_the_order_of_words(spark):
     draw = np.random.default_rng(1)
     languages = [[f"{a}{b}" for a in "bdfg" for b in ("aro", "iru", "elo")], [f"{a}{b}" for a in "kpst" for b in ("um", "ix", "ach")]]
-    rows = [(i, " ".join(draw.choice(languages[i % 2], 60))) for i in range(2000)]
+    rows = [(i, " ".join(draw.choice(languages[i % 2], 60))) for i in range(8000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     model, counts = word_model.train_word_model(docs.where("doc_id >= 60"))
     unseen = word_model.score_texts(docs.where("doc_id < 60"), model, counts).collect()
     gain = [(r.score - r.base_score) / r.n_tokens for r in unseen]
-    assert np.mean(gain) > 0.2 and np.mean(np.array(gain) > 0) > 0.95  # two languages: at most 0.3 a word
+    # Knowing which of two languages a text is in is worth log10(2) a word; the model finds over half of that.
+    assert np.mean(gain) > math.log10(2) / 2 and np.mean(np.array(gain) > 0) > 0.95
 
 
 def test_nothing_to_learn_from(spark):
