@@ -150,7 +150,7 @@ def ticket_groups(tickets: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         F.count_if(F.col("status") == "Open").alias("n_open"),
         F.count_if(F.col("status") == "Resolved").alias("n_resolved"),
-        F.sum("num_interactions").alias("inter_sum"),
+        F.sum(F.col("num_interactions").cast("double")).alias("inter_sum"),
         F.count("num_interactions").alias("inter_n"),
         F.sum(minutes).alias("min_sum"),
         F.count(minutes).alias("min_n"),

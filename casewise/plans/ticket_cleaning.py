@@ -80,8 +80,10 @@ def run_ticket_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality ruleset evaluated on the cleaned tickets."""
-    return tk.quality_check(tk.clean_tickets(read_table(spark, tables_dir, "ticket_rows")))
+    """Clean the raw tickets, publish the results of the quality rules, and read them back."""
+    out = work_dir(spark, "ticket-quality")
+    clean_ticket_frame(spark, read_table(spark, tables_dir, "ticket_rows"), f"{out}/tickets", f"{out}/results")
+    return spark.read.parquet(f"{out}/results")
 
 
 def run_ticket_kpis_from_source(spark: SparkSession, tables_dir: str) -> DataFrame:
