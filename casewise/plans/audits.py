@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewise.operators.incidents import error_incidents
 from casewise.operators import audits as au
 from casewise.operators.log_records import clean_logs, latest_uploads, spread_uploads
 from casewise.operators import routing as ro
@@ -96,3 +97,8 @@ def run_agent_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_component_latency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.component_latency_trend(read_table(spark, tables_dir, "support_logs"))
+
+
+def run_error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents of every component: error rows at most five minutes apart."""
+    return error_incidents(read_table(spark, tables_dir, "support_logs"))

@@ -170,6 +170,8 @@ FROM ({CLEAN_LOG_FILES_SQL}) WHERE "timestamp" >= TIMESTAMP '2025-07-02 00:00:00
 _FILE_DAY = ("TRY_CAST(nullif(regexp_extract(regexp_extract(object_key, '[^/]*$'), "
              "'\\d{4}-\\d{2}-\\d{2}'), '') AS DATE)")
 
+SOURCE_DAY_SQL = _FILE_DAY.replace("object_key", "source_file")
+
 LAND_LOG_DAYS_SQL = f"""
 SELECT day, object_key AS source_file, record FROM (
   SELECT {_FILE_DAY} AS day, l.object_key, trim(u.p, {_WS}) AS record
@@ -191,6 +193,18 @@ _ROW = ("row(TRY_CAST(g.\"timestamp\" AS TIMESTAMP), " + _LEVEL_FIX.replace("log
         + ", g.component, g.ticket_id, g.session_id, g.ip, rt, cpu, g.event_type, "
           "CASE lower(g.error) WHEN 'true' THEN true WHEN 'false' THEN false END, g.user_agent, g.message, g.debug)")
 
+LATEST_PIECES_SQL = f"""
+SELECT source_file, record FROM (
+  SELECT l.object_key AS source_file, trim(u.p, {_WS}) AS record
+  FROM {_LATEST} AS l, unnest(string_split(l.content, '---')) AS u(p)) WHERE record <> ''
+"""
+
+# Needs a column ``record``.
+_CAPTURED = f"regexp_extract(record, '{_PATTERN}', {_FIELDS})"
+RECORD_OUTCOME_SQL = f"""CASE WHEN NOT regexp_matches(record, '{_PATTERN}') THEN 'malformed'
+  WHEN TRY_CAST({_CAPTURED}.cpu AS DOUBLE) IS NULL OR TRY_CAST({_CAPTURED}.response_time AS BIGINT) IS NULL THEN 'malformed'
+  WHEN TRY_CAST({_CAPTURED}.response_time AS BIGINT) < 0 THEN 'negative' ELSE 'valid' END"""
+
 LOG_CLEANING_AUDIT_SQL = f"""
 WITH latest AS {_LATEST},
 pieces AS (
