@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewise.operators.cubes import log_message_patterns, ticket_report_cube
 from casewise.operators.incidents import error_incidents
 from casewise.operators import audits as au
 from casewise.operators.log_records import clean_logs, latest_uploads, spread_uploads
@@ -102,3 +103,15 @@ def run_component_latency_trend(spark: SparkSession, tables_dir: str) -> DataFra
 def run_error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents of every component: error rows at most five minutes apart."""
     return error_incidents(read_table(spark, tables_dir, "support_logs"))
+
+
+def run_log_processing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ro.log_processing_delays(read_table(spark, tables_dir, "object_events"))
+
+
+def run_ticket_report_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticket_report_cube(read_table(spark, tables_dir, "support_tickets"))
+
+
+def run_log_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_message_patterns(read_table(spark, tables_dir, "support_logs"))
