@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm.samples import held_out, labelled_sample
+from casewise.llm.samples import drawn_keys, held_out, labelled_sample
+from casewise.session import stored
 from casewise.sources.tables import read_table
 
 # Documents of each grade that the model may learn from.
@@ -163,7 +164,10 @@ def run_quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     ratings = read_table(spark, tables_dir, "labels").select(
         F.col("doc_id").alias("rated_id"), grade("quality", "toxic").alias("grade"))
-    rated = docs.where(~held_out("doc_id")).join(ratings.where("grade is not null"), F.col("doc_id") == F.col("rated_id"))
+    ratings = ratings.where(F.col("grade").isNotNull() & ~held_out("rated_id"))
+    # Only the texts of the few drawn documents are read, where they lie.
+    drawn = ratings.join(drawn_keys(ratings, "grade", SAMPLE_DOCUMENTS, "rated_id"), "rated_id", "left_semi")
+    rated = stored(docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("rated_id")), "rated-sample")
     found = grade_documents(docs, train_grades(rated))
     return found.select("doc.doc_id", held_out("doc.doc_id").alias("held_out"), "expected_grade", "p_good",
                         (F.col("p_good") >= LEAST_GOOD).alias("kept"))

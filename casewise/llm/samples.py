@@ -33,3 +33,17 @@ def labelled_sample(docs: DataFrame, label: str, text: str, per_label: int,
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
     chosen = usable.where(drawn < share).withColumn("place", place).where(F.col("place") <= 2 * per_label)
     return [(r["label"], r["text"]) for r in chosen.orderBy("label", "place").collect()]
+
+
+def drawn_keys(labels: DataFrame, label: str, per_label: int, key: str = "doc_id") -> DataFrame:
+    """Keys of about ``per_label`` rows of each label, at most twice as many, chosen by a hash of the key.
+
+    Needs no text, so a few thousand keys can be drawn from any number of rows before the
+    texts are read. Rows without a label or key are left out.
+    """
+    usable = labels.select(F.col(label).alias("label"), F.col(key), F.xxhash64(key).alias("draw")).dropna()
+    counts = usable.groupBy("label").agg(F.count("*").alias("of_label")).withColumnRenamed("label", "same_label")
+    share = F.pmod("draw", F.lit(1_000_003)) / 1_000_003 < per_label / F.col("of_label")
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", key))
+    return (usable.join(counts, F.col("label") == F.col("same_label")).where(share)
+            .withColumn("place", place).where(F.col("place") <= 2 * per_label).select(key).distinct())
