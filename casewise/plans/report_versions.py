@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.sources.warehouse import replace_partitions
+from casewise.sources.warehouse import REPLACEABLE, replace_partitions
 
 CURRENT = "current_version"
 
 
 def create_report_table(spark: SparkSession, table: str, columns: str) -> None:
     """Create an empty table of report versions with the given columns (as in a CREATE TABLE statement)."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, version INT) USING parquet PARTITIONED BY (version)")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, version INT) {REPLACEABLE} PARTITIONED BY (version)")
 
 
 def current_version(spark: SparkSession, table: str) -> int:

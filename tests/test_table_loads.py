@@ -90,3 +90,16 @@ def test_ticket_report_holds_counts_beyond_64_bits(spark):
     rows = tickets(spark, "A", "B", num_interactions=9_000_000_000_000_000_000)
     section = ticket_report(rows).sections.where("metric = 'avg_interactions'").first().value
     assert section == ticket_kpis(rows).first().avg_interactions == 9e18
+
+
+def test_partitions_are_replaced_one_by_one_whatever_the_session_says(spark):
+    table = f"{fresh_warehouse(spark, 'partitions')}.parts"
+    warehouse.create_partitioned_table(spark, table, "support_tickets", {}, "part")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        for part, ticket in (("a", "A"), ("b", "B"), ("b", "C")):
+            warehouse.replace_partitions(tickets(spark, ticket).withColumn("part", F.lit(part)), table)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    assert sorted(r.ticket_id for r in spark.table(table).collect()) == ["A", "C"]
