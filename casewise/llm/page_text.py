@@ -1,8 +1,9 @@
 """Main text of web pages: site templates and page furniture go, the article stays.
 
-Pages of one host share menus, notices and boxes. Every block element of a page
-is hashed, and Spark counts on how many different articles of the host each hash
-occurs; those in a good share of them are the host's template and are deleted. What HTML
+Pages of one host share menus, notices and boxes. Every element of a page is hashed
+with all it holds, from the innermost elements up, and Spark counts on how many
+different articles of the host each hash occurs. A second hash leaves out the words:
+it finds menus and adverts whose wording changes from page to page. Those in a good share of them are the host's template and are deleted. What HTML
 itself marks as furniture (navigation, footers, forms, scripts, elements named
 after adverts or comments) goes as well, so that hosts with few pages are
 cleaned too.
@@ -28,14 +29,19 @@ from casewise.sources.tables import read_table
 TEMPLATE_ARTICLES = 5
 TEMPLATE_SHARE = 0.01
 TEMPLATE_SHARE_INSIDE = 0.1
+# Boxes that recur by their build alone, whatever their words, must do so on this share of the articles,
+# and hold less than this part of their page's text.
+TEMPLATE_SHARE_BUILD = 0.5
+LARGEST_BUILD_PART = 0.25
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 # Boxes that can hold template parts; single paragraphs and headings are never deleted for recurring.
 BOXES = frozenset("aside dd details div dl fieldset figure footer form header nav ol section table ul".split())
-FURNITURE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style "
-                      "svg template textarea title".split())
+# What these hold is never shown as text, so it does not tell one subtree from another either.
+UNSEEN = frozenset("canvas head iframe noscript object script style svg template title".split())
+FURNITURE = UNSEEN | frozenset("aside button dialog footer form menu nav select textarea".split())
 # Words in class, id or role that name furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -44,6 +50,7 @@ FURNITURE_NAMES = frozenset(
     "sponsored subscribe toolbar widget".split())
 # Words that go with them in an id such as "related-posts".
 COMPANION_NAMES = frozenset("area bar block box buttons container form links list posts section wrapper".split())
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -55,13 +62,14 @@ def _name_words(named: str) -> set[str] | frozenset[str]:
 class Element:
     """An element with its children: elements and pieces of text."""
 
-    __slots__ = ("tag", "names", "id_names", "children", "parent", "holds_article")
+    __slots__ = ("tag", "names", "id_names", "children", "parent", "holds_article", "is_content", "digest", "build")
 
     def __init__(self, tag: str, attributes: list[tuple[str, str | None]], parent: Element | None):
         self.tag, self.parent, self.children = tag, parent, []
         self.names = _name_words(" ".join(v for k, v in attributes if k in ("class", "role") and v))
         self.id_names = _name_words(" ".join(v for k, v in attributes if k == "id" and v))
-        self.holds_article = False
+        self.holds_article, self.is_content = False, tag in ("article", "main")
+        self.digest = self.build = ""
 
 
 class _Builder(HTMLParser):
@@ -80,6 +88,7 @@ class _Builder(HTMLParser):
         self.at.children.append(element)
         if tag in ("article", "main", "h1"):
             above = element.parent
+            above.is_content |= tag == "h1"
             while above and not above.holds_article:
                 above.holds_article, above = True, above.parent
         if tag not in VOID:
@@ -110,9 +119,52 @@ def parse_page(html: str | None) -> Element:
     builder = _Builder()
     builder.feed(html or "")
     builder.close()
+    _hash_subtrees(builder.root)
     return builder.root
 
 
+def _hash(parts: list[str]) -> str:
+    return xxhash.xxh64_hexdigest("\n".join(parts).encode("utf-8", "replace"))
+
+
+def _hash_subtrees(root: Element) -> None:
+    """Hash boxes and all they hold, each subtree once, from the leaves up: with its words, and by its build alone.
+
+    Only boxes that can be furniture by their build keep that second hash: they lie outside the
+    element that holds the page's heading or article, have no paragraph, and little of the text.
+    """
+    elements, boxed, framed = [root], set(), set()
+    if root.holds_article and not root.is_content:
+        framed.add(id(root))
+    for element in elements:
+        if id(element.parent) in boxed or element.tag in BOXES and not element.holds_article:
+            boxed.add(id(element))
+        if id(element.parent) in framed and not element.is_content:
+            framed.add(id(element))
+        elements += [c for c in element.children if isinstance(c, Element)]
+    sizes: dict[int, int] = {}
+    prose: set[int] = set()
+    for element in reversed(elements):
+        shown = [c for c in element.children if isinstance(c, str) or c.tag not in UNSEEN]
+        sizes[id(element)] = sum(len(c) if isinstance(c, str) else sizes[id(c)] for c in shown)
+        if id(element) not in boxed:
+            continue
+        parts = [element.tag]
+        for child in shown:
+            parts += child.split() if isinstance(child, str) else [f" {child.digest}"]  # no word starts with a space
+        element.digest = _hash(parts)
+        if id(element) in framed:
+            inner = [c for c in shown if isinstance(c, Element)]
+            if any(c.tag in PROSE or id(c) in prose for c in inner):
+                prose.add(id(element))
+            # Any number of equal list items is one build.
+            build = dict.fromkeys(c.build for c in inner if c.tag not in INLINE)
+            element.build = _hash([element.tag, *sorted(element.names), "", *sorted(element.id_names), "", *build])
+    for element in elements:
+        if id(element) in prose or sizes[id(element)] >= LARGEST_BUILD_PART * sizes[id(root)]:
+            element.build = ""
+
+
 def _is_furniture(element: Element, in_article: bool) -> bool:
     """Whether the element's tag or names mark it as page furniture.
 
@@ -146,7 +198,7 @@ def _walk(element: Element, into: list[str], deleted: set[int] | None = None, in
             into.append(node)
             continue
         if clean and (_is_furniture(node, inside) or deleted and node.tag in BOXES and not node.holds_article
-                      and box_hash(node, inside) in deleted):
+                      and not deleted.isdisjoint(box_hashes(node, inside))):
             into.append(" ")
             continue
         inside = inside or node.tag in ("article", "main")
@@ -162,11 +214,13 @@ def _text(element: Element) -> str:
     return " ".join("".join(parts).split())
 
 
-def box_hash(box: Element, in_article: bool) -> int:
-    """Hash of a box: its tag, the tags of its children and all its text; odd if it lies inside an article."""
-    tags = ",".join(c.tag for c in box.children if isinstance(c, Element))
-    digest = xxhash.xxh64_intdigest(f"{box.tag}>{tags}>{_text(box)}".encode("utf-8", "replace")) - 2**63
-    return digest & ~1 | in_article
+def box_hashes(box: Element, in_article: bool) -> list[int]:
+    """Hashes that can name a box as template. The last two bits tell their kind: 0 for a box with all
+    it holds, 1 for one inside an article, 2 for the build of a box."""
+    found = [int(box.digest, 16) - 2**63 & ~3 | in_article]
+    if box.build:
+        found.append(int(box.build, 16) - 2**63 & ~3 | 2)
+    return found
 
 
 def page_boxes(root: Element) -> tuple[set[int], int]:
@@ -179,7 +233,7 @@ def page_boxes(root: Element) -> tuple[set[int], int]:
     while stack:
         node, inside = stack.pop()
         if node.tag in BOXES and not node.holds_article:
-            boxes.add(box_hash(node, inside))
+            boxes.update(box_hashes(node, inside))
         elif node.tag == "title":
             title = title or _text(node)
         elif node.tag == "p":
@@ -215,7 +269,7 @@ def site_templates(pages: DataFrame, html: str, url: str, key: str, least: int =
     """Template boxes of each page: ``key`` and ``template``, an array of hashes; pages without any are left out.
 
     A box is template if at least ``least`` different articles of the host hold it, and the share of them all
-    that :data:`TEMPLATE_SHARE` or, for boxes inside an article, :data:`TEMPLATE_SHARE_INSIDE` asks for.
+    that the constants above ask for its kind.
     """
     def boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,7 +284,8 @@ def site_templates(pages: DataFrame, html: str, url: str, key: str, least: int =
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     found = (pages.select(F.col(key).alias("key"), host.alias("host"), F.col(html).alias("html"))
              .mapInArrow(boxes, "key long, host string, box long, article long"))
-    share = F.when(F.col("box").bitwiseAND(F.lit(1)) == 1, TEMPLATE_SHARE_INSIDE).otherwise(TEMPLATE_SHARE)
+    kind = F.col("box").bitwiseAND(F.lit(3))
+    share = F.when(kind == 1, TEMPLATE_SHARE_INSIDE).when(kind == 2, TEMPLATE_SHARE_BUILD).otherwise(TEMPLATE_SHARE)
     # Each page also has a row without a box: these count the host's articles, those without boxes included.
     found = stored(found, "page-boxes")
     articles = (found.where("box is null").select("host", "article").distinct().groupBy("host")

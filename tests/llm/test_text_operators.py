@@ -181,6 +181,25 @@ def test_articles_keep_rare_shared_boxes_and_named_headings(spark):
                      **{100 + i: f"Plain {i}" for i in range(80)}}
 
 
+def test_boxes_of_changing_words_are_known_by_their_build(spark):
+    """Nothing here is named as furniture: only what recurs on the site tells it from the text."""
+    page = ('<title>T{0}</title><body><div class="top"><ul>{1}</ul></div><div class="offer">Buy number {0}</div>'
+            '<div class="lead"><p>Summary {0}</p></div><div><h1>Art {0}</h1><p>A long enough text on {0}, {0} and {0}</p>'
+            '<ul><li>First {0}</li></ul></div><div class="end">Page {0} of the site</div></body>')
+    rows = [(i, "http://a.org/", page.format(i, "".join(f"<li>m{i}{j}</li>" for j in range(2 + i % 3)))) for i in range(20)]
+    rows += [(100 + i, "http://b.org/", f"<title>U{i}</title><div>Plain {i}</div><ul><li>Item {i}</li></ul>") for i in range(20)]
+    found = {r.key: r.text for r in page_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Summary {i} Art {i} A long enough text on {i}, {i} and {i} First {i}" for i in range(20)},
+                     **{100 + i: f"Plain {i} Item {i}" for i in range(20)}}
+
+
+def test_deeply_nested_boxes_are_hashed_once_each():
+    root = page_text.parse_page("<div>x" * 3000)
+    boxes, _ = page_text.page_boxes(root)
+    assert len(boxes) == 3000
+
+
 def test_language_of_held_out_documents(spark):
     draw = np.random.default_rng(0)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["zor", "xen", "quu"]}
