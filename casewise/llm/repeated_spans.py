@@ -28,6 +28,8 @@ from casewise.sources.tables import read_table
 
 WINDOW_WORDS = 35
 EDGE_WORDS = 12
+# Texts are hashed together until they hold this many words.
+GROUPED_WORDS = 100_000
 
 # Odd multipliers of two rolling hashes modulo 2**64, and their inverses.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -72,19 +74,45 @@ def least_places(values: np.ndarray, width: int) -> np.ndarray:
     return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def paths(words: list[bytes], window: int = WINDOW_WORDS, edge: int = EDGE_WORDS) -> tuple[np.ndarray, ...]:
-    """Paths of a text: first window, number of windows, hash of their edge, hash of all their words."""
+def grouped_words(texts: pa.Array) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+    """Words of neighbouring texts together: place of the first text, all words, number of words of each text.
+
+    Many short texts are hashed at once; a text is never divided.
+    """
+    at, words, lengths = 0, [], []
+    for i, text in enumerate(texts):
+        own = split_words(text.as_py())
+        words += own
+        lengths.append(len(own))
+        if len(words) >= GROUPED_WORDS:
+            yield at, words, np.array(lengths)
+            at, words, lengths = i + 1, [], []
+    if lengths:
+        yield at, words, np.array(lengths)
+
+
+def paths(words: list[bytes], lengths: np.ndarray, window: int = WINDOW_WORDS,
+          edge: int = EDGE_WORDS) -> tuple[np.ndarray, ...]:
+    """Paths of texts that follow each other in ``words``.
+
+    Returns the place of each path's text, its first window in that text, its
+    number of windows, the hash of its edge and the hash of all its words.
+    """
     if len(words) < window:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
     hashes = RangeHashes(words)
     starts = np.arange(len(words) - edge + 1)
     edges = hashes.of(starts, starts + edge)
     chosen = least_places(edges, window - edge + 1)
-    first = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
-    count = np.diff(np.append(first, len(chosen)))
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    inside = text[:len(chosen)] == text[window - 1:]  # windows that do not reach into the next text
+    joined = inside[1:] & inside[:-1] & (chosen[1:] == chosen[:-1])
+    first = np.flatnonzero(inside & ~np.append(False, joined))
+    count = np.flatnonzero(inside & ~np.append(joined, False)) - first + 1
     whole = hashes.of(first, first + count + window - 1)
     # The edge's place in the path counts, so that equal paths settle the same windows.
-    return first, count, edges[chosen[first]], _mixed(whole + (chosen[first] - first).astype(np.uint64))
+    whole = _mixed(whole + (chosen[first] - first).astype(np.uint64))
+    return text[first], first - (np.cumsum(lengths) - lengths)[text[first]], count, edges[chosen[first]], whole
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -94,13 +122,12 @@ def _signed(values: np.ndarray) -> pa.Array:
 def _find_paths(docs: DataFrame, window: int, edge: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
-                first, count, edges, whole = paths(split_words(text.as_py()), window, edge)
-                if len(first):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(first), key.as_py())), pa.array(first, pa.int32()),
-                         pa.array(count, pa.int32()), _signed(edges), _signed(whole)],
-                        ["key", "first", "count", "edge", "path"])
+            for at, words, lengths in grouped_words(batch.column(1)):
+                text, first, count, edges, whole = paths(words, lengths, window, edge)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(at + text)), pa.array(first, pa.int32()),
+                     pa.array(count, pa.int32()), _signed(edges), _signed(whole)],
+                    ["key", "first", "count", "edge", "path"])
 
     return docs.mapInArrow(found, "key long, first int, count int, edge long, path long")
 
@@ -109,17 +136,29 @@ def _branching_windows(texts: DataFrame, window: int) -> DataFrame:
     """Hashes of the single windows of the listed paths of each text: (key, start, one, two)."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, spans in zip(*batch.columns):
-                words = split_words(text.as_py())
-                starts = np.concatenate([np.arange(s["first"], s["first"] + s["count"]) for s in spans.as_py()])
+            for at, words, lengths in grouped_words(batch.column(1)):
+                listed = batch.column(2).slice(at, len(lengths))
+                spans = listed.flatten()
+                text = np.repeat(np.arange(len(lengths)), listed.value_lengths().to_numpy())
+                first, count = (spans.field(name).to_numpy() for name in ("first", "count"))
+                within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                starts = np.repeat(first, count) + within
+                text = np.repeat(text, count)
+                places = starts + (np.cumsum(lengths) - lengths)[text]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), key.as_py())), pa.array(starts, pa.int32()),
-                     *(_signed(RangeHashes(words, i).of(starts, starts + window)) for i in (0, 1))],
+                    [batch.column(0).take(pa.array(at + text)), pa.array(starts, pa.int32()),
+                     *(_signed(RangeHashes(words, i).of(places, places + window)) for i in (0, 1))],
                     ["key", "start", "one", "two"])
 
     return texts.mapInArrow(found, "key long, start int, one long, two long")
 
 
+def _keyed_texts(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """Rows that can hold repeated windows. Joins that need texts all start from here, so Spark moves each text once."""
+    return docs.where(F.col(text).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.col(text).alias("whole_text"))
+
+
 def repeated_windows(docs: DataFrame, text: str = "text", key: str = "doc_id", window: int = WINDOW_WORDS,
                      edge: int = EDGE_WORDS) -> DataFrame:
     """All windows whose words also start elsewhere, as runs: ``key``, ``first``, ``count``.
@@ -127,15 +166,15 @@ def repeated_windows(docs: DataFrame, text: str = "text", key: str = "doc_id", w
     ``key`` is a long and names a row. A run covers ``count`` windows that start
     at the words ``first``, ``first + 1`` and so on. Null and short texts have none.
     """
-    own = docs.where(F.col(text).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    own = _keyed_texts(docs, text, key)
     found = _find_paths(own, window, edge)
     edges = (found.groupBy("edge").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
              .where("n > 1").select(F.col("edge").alias("of_edge"), (F.col("low") != F.col("high")).alias("branches")))
     shared = materialize(found.join(edges, F.col("edge") == F.col("of_edge")).select("key", "first", "count", "branches"))
     listed = (shared.where("branches").groupBy(F.col("key").alias("of_key"))
               .agg(F.collect_list(F.struct("first", "count")).alias("spans")))
-    windows = materialize(_branching_windows(
-        own.join(listed, F.col("key") == F.col("of_key")).select("key", "text", "spans"), window))
+    windows = _branching_windows(
+        own.join(listed, F.col("key") == F.col("of_key")).select("key", "whole_text", "spans"), window)
     often = (windows.groupBy("one", "two").count().where("count > 1")
              .select(F.col("one").alias("of_one"), F.col("two").alias("of_two")))
     single = windows.join(often, (F.col("one") == F.col("of_one")) & (F.col("two") == F.col("of_two")))
@@ -166,8 +205,10 @@ def remove_repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_i
     """
     runs = (repeated_windows(docs, text, key, window).groupBy(F.col("key").alias("of_key"))
             .agg(F.collect_list(F.struct("first", "count")).alias("runs")))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
-        runs, F.col("key") == F.col("of_key"), "left").select("key", "text", "runs")
+    rows = _keyed_texts(docs, text, key).join(runs, F.col("key") == F.col("of_key"), "left").select("key", "whole_text", "runs")
+    others = docs.where(F.col(text).isNull() | F.col(key).isNull()).select(
+        F.col(key).alias("key"), F.col(text).alias("whole_text"))
+    rows = rows.unionByName(others, allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
