@@ -47,7 +47,7 @@ def _slot(feature: bytes) -> int:
 def _word_slots(word: bytes) -> tuple[int, int]:
     """Slots of a word without case or outer signs, and of its shape: which kinds of characters follow each other."""
     shape = _DIGITS.sub(b"0", _SMALL.sub(b"a", _CAPITALS.sub(b"A", word)))
-    return _slot(b"w" + word.lower().strip(b"\"'().,;:!?#*&%$|")), _slot(b"s" + shape[:16])
+    return _slot(b"w" + word.lower().strip(b"\"'().,;:!?#*&%$|")), _slot(b"s" + shape)
 
 
 def features(text: str | None, known: dict[bytes, tuple[int, int]]) -> np.ndarray:
