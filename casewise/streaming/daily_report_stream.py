@@ -49,8 +49,9 @@ def stream_daily_log_reports(logs: DataFrame, root: str, checkpoint: str, first:
     spark = logs.sparkSession
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        fresh = materialize(day_sums(batch))
-        _replace(fresh.withColumn("batch_id", F.lit(epoch_id).cast("long")), f"{root}/changes", "batch_id")
+        _replace(day_sums(batch).withColumn("batch_id", F.lit(epoch_id).cast("long")), f"{root}/changes", "batch_id")
+        fresh = (_stored(spark, f"{root}/changes", f"{DAY_SUMS}, batch_id long")
+                 .where((F.col("batch_id") == epoch_id) & (F.col("grouping") == "all")))
         until = last or dt.datetime.now(dt.timezone.utc).date()
         every = (spark.range(max(0, (until - first).days + 1))
                  .select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("report_day")))
@@ -61,10 +62,10 @@ def stream_daily_log_reports(logs: DataFrame, root: str, checkpoint: str, first:
         if span.low is not None:
             sums = stored_sums(spark, root, epoch_id).where(
                 F.col("date").between(F.lit(span.low - dt.timedelta(days=days)), F.lit(span.high)))
-            _replace(daily_log_reports(add_day_sums(sums), due, days).repartition("report_day"), f"{root}/reports", "report_day")
+            _replace(daily_log_reports(sums, due, days).repartition("report_day"), f"{root}/reports", "report_day")
         if epoch_id % snapshot_every == snapshot_every - 1:
             whole = add_day_sums(stored_sums(spark, root, epoch_id))
-            _replace(materialize(whole).withColumn("batch_id", F.lit(epoch_id).cast("long")), f"{root}/snapshots", "batch_id")
+            _replace(whole.withColumn("batch_id", F.lit(epoch_id).cast("long")), f"{root}/snapshots", "batch_id")
 
     writer = logs.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

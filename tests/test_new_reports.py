@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import helpers as H
-from casewise.operators import cubes, log_reports, routing
+from casewise.operators import cubes, daily_reports, log_reports, routing
 from casewise.plans import audits, load_profiles, log_archive
 from casewise.plans.log_cleaning import run_clean_log_files
 from casewise.schemas import LOG_COLUMNS, SUPPORT_LOGS, SUPPORT_TICKETS
@@ -103,3 +103,27 @@ def test_late_rows_correct_every_day_whose_window_holds_them(spark, scratch):
         known = rows.where(F.to_date("timestamp") <= F.lit(dt.date(2025, 6, n)))
         expected = H.rows_of_spark(log_reports.log_report(known, 3, dt.date(2025, 6, n)))
         H.assert_same_multiset(H.rows_of_spark(reports.where(F.col("report_day") == F.lit(dt.date(2025, 6, n))).drop("report_day")), expected)
+
+
+def test_leading_keys_are_those_of_plain_counts(spark):
+    first, batch = dt.date(2025, 6, 1), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    # Made-up sums; many keys are equally frequent, and some sums of a day come in two parts.
+    rows = [(first + dt.timedelta(days=i * i % 17), "ticket_id", None if i % 23 == 0 else f"T{i * 7 % 29}", i % 3 + 1, i % 2, 1)
+            for i in range(300)]
+    sums = spark.createDataFrame(rows, "date date, grouping string, key string, n long, n_error long, n_warning long")
+    reports, expected = [first + dt.timedelta(days=i) for i in (2, 3, 9, 25)], []
+    for day in reports:
+        counts = {}
+        for date, _, key, *found in rows:
+            if day - dt.timedelta(days=5) <= date <= day:
+                counts[key] = [a + b for a, b in zip(counts.get(key, [0, 0, 0]), found)]
+        best = sorted(counts.items(), key=lambda c: (-c[1][0], c[0] is None, c[0] or ""))[:4]
+        expected += [(day, key, *found) for key, found in best]
+    usual = spark.conf.get(batch)
+    try:
+        for size in ("7", usual):
+            spark.conf.set(batch, size)
+            found = daily_reports.leading_keys(sums, "ticket_id", reports, 5, 4).collect()
+            assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+    finally:
+        spark.conf.set(batch, usual)
