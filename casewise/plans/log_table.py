@@ -77,9 +77,12 @@ def cleaned_rows_with_markers(todo: DataFrame) -> DataFrame:
 
 
 def apply_log_uploads(spark: SparkSession, uploads: DataFrame, table: str) -> None:
-    """Apply a batch of uploads (file_id, object_key, uploaded_at, content) to the table."""
+    """Apply a batch of uploads (file_id, object_key, uploaded_at, content) to the table.
+
+    Uploads that arrive in fewer splits than there are cores are spread before they are cleaned.
+    """
     todo = pending_uploads(spark, uploads, table)
-    (cleaned_rows_with_markers(todo)
+    (cleaned_rows_with_markers(lr.spread_uploads(todo))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file")

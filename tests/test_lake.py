@@ -354,3 +354,12 @@ def test_failed_replacement_keeps_all_rows(spark, monkeypatch):
         assert not store.replace_with_distinct(spark, table).succeeded
     assert spark.table(table).count() == 2
     assert store.replace_with_distinct(spark, table).succeeded and spark.table(table).count() == 1
+
+
+def test_uploads_that_arrive_in_one_split_are_cleaned_by_several_tasks(spark, scratch):
+    # Made-up uploads without any record: each still gets a file of its own, named after its task.
+    rows = [(i, f"raw/{i}.log", dt.datetime(2025, 6, 1), "nothing") for i in range(40)]
+    spark.createDataFrame(rows, LOG_UPLOADS).coalesce(1).write.parquet(f"{scratch}/in")
+    log_table.apply_log_uploads(spark, spark.read.parquet(f"{scratch}/in"), f"{scratch}/table")
+    names = [name for _, _, files in os.walk(f"{scratch}/table/rows") for name in files if name.startswith("part-")]
+    assert len(names) == 40 and len({name[:10] for name in names}) > 1
