@@ -103,3 +103,23 @@ def test_partitions_are_replaced_one_by_one_whatever_the_session_says(spark):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     assert sorted(r.ticket_id for r in spark.table(table).collect()) == ["A", "C"]
+
+
+def test_new_files_leave_the_rows_of_others_where_they_are(spark):
+    db = f"loads_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{work_dir(spark, 'loads')}'")
+    table = f"{db}.support_tickets"
+    object_loads.create_loaded_table(spark, table, "support_tickets")
+
+    def load(run, created=True):
+        names = spark.range(40).select(F.lit("b").alias("bucket"), F.concat(F.lit(f"t/run-{run}/"), "id").alias("object_key"))
+        object_loads.replace_object_rows(spark, table, "support_tickets", names.withColumn("created", F.lit(created)),
+                                         lambda objects: objects.join(tickets(spark, "A", "B")))
+        rows = spark.table(table).select("source_key", F.col("_metadata.file_path").alias("file")).collect()
+        return sorted(map(tuple, rows))
+
+    before = load("20250601")
+    after = load("20250602")
+    assert len(before) == 80 and len(after) == 160 and set(before) < set(after)
+    assert len(load("20250602")) == 160
+    assert load("20250602", created=False) == before
