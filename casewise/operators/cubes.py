Ticket report cube: expand sums, not tickets, into the subsets

Symptom: ticket_report_cube shuffled 209 MB for 150,000 tickets, far more than it read.
Evidence: every ticket was repeated for each of the 32 subsets, and these 4.8 million rows were shuffled to count distinct tickets.
Fix: rows are summed for each full combination first, and only tickets with several rows are grouped by ticket and subset, to take off what was counted twice.
Effect: at 1 GB of input CPU 322 -> 140 s, shuffle 2.41 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.05 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 810 -> 120 MB; at 6 GB of input CPU 2750 -> 262 s, shuffle 7.28 -> 0.83 GB, spill 5.22 -> 0.00 GB, read 0.14 -> 0.30 GB, longest task 188 -> 6 s, peak JVM execution memory of a task 2567 -> 437 MB; with hot keys, at 1 GB of input CPU 324 -> 151 s, shuffle 2.41 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.05 GB, longest task 12 -> 2 s, peak JVM execution memory of a task 810 -> 120 MB.

@@ -16,26 +16,31 @@ DIMENSIONS = ["month", "agent", "issue_category", "channel", "priority"]
 def ticket_report_cube(tickets: DataFrame) -> DataFrame:
     """Ticket figures for every combination of values of every subset of :data:`DIMENSIONS`.
 
-    ``grouped_by`` names the subset, as a NULL dimension may be a value or outside it. Distinct
-    tickets do not add up, so rows are first reduced to one for each ticket and
-    full combination; all subsets are then counted from those, in one aggregate. An
+    ``grouped_by`` names the subset, as a NULL dimension may be a value or outside it. Rows are
+    first summed for each full combination, and all subsets from those sums. Distinct tickets
+    do not add up where a ticket has several rows: only the rows of such tickets are
+    grouped by ticket and subset, to take off what was counted more than once. An
     empty table gives the grand total, all figures 0.
     """
     keyed = tickets.withColumn("month", F.trunc("created_at", "month"))
     minutes = resolution_minutes()
-    fine = keyed.groupBy(*DIMENSIONS, "ticket_id").agg(
-        F.count("*").alias("n"), F.count_if(F.col("status") == "Open").alias("n_open"),
+    fine = keyed.groupBy(*DIMENSIONS).agg(
+        F.count("*").alias("n"), F.count("ticket_id").alias("n_ticket"), F.count_if(F.col("status") == "Open").alias("n_open"),
         F.count_if(F.col("status") == "Resolved").alias("n_resolved"),
         F.sum(minutes).alias("min_sum"), F.count(minutes).alias("min_n"))
     sets = [list(s) for k in range(len(DIMENSIONS) + 1) for s in combinations(DIMENSIONS, k)]
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
-    inside = [F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS]
-    # A ticket may occur in several fine rows: first one row for each ticket and group, then its count.
-    by_ticket = fine.groupingSets([[*s, "ticket_id"] for s in sets], *DIMENSIONS, "ticket_id").agg(
-        F.concat_ws(",", *inside).alias("grouped_by"), *[F.sum(c).alias(c) for c in ("n", "n_open", "n_resolved", "min_sum", "min_n")])
-    grouped = by_ticket.groupBy("grouped_by", *DIMENSIONS).agg(
-        total("n").alias("tickets"), F.count("ticket_id").alias("distinct_tickets"), total("n_open").alias("open_tickets"),
-        total("n_resolved").alias("resolved_tickets"),
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS]).alias("grouped_by")
+    sums = fine.groupingSets(sets, *DIMENSIONS).agg(
+        grouped_by, *[F.sum(c).alias(c) for c in ("n", "n_ticket", "n_open", "n_resolved", "min_sum", "min_n")])
+    several = (tickets.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(F.count("*").alias("n"))
+               .where(F.col("n") > 1))
+    repeats = (keyed.join(several, "ticket_id", "left_semi")
+               .groupingSets([[*s, "ticket_id"] for s in sets], *DIMENSIONS, "ticket_id")
+               .agg(grouped_by, (F.count("*") - 1).alias("n_repeat")).drop("ticket_id"))
+    grouped = sums.unionByName(repeats, allowMissingColumns=True).groupBy("grouped_by", *DIMENSIONS).agg(
+        total("n").alias("tickets"), (total("n_ticket") - total("n_repeat")).alias("distinct_tickets"),
+        total("n_open").alias("open_tickets"), total("n_resolved").alias("resolved_tickets"),
         F.coalesce(F.try_divide(F.sum("min_sum").cast("double"), F.sum("min_n")), F.lit(0.0)).alias("avg_resolution_minutes"))
     none = tickets.sparkSession.range(1).select(
         F.lit("").alias("grouped_by"), *[F.lit(None).cast(grouped.schema[d].dataType).alias(d) for d in DIMENSIONS],

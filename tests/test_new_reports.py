@@ -32,6 +32,34 @@ def test_an_empty_table_has_a_grand_total(spark):
     assert tuple(row) == ("", None, None, None, None, None, 0, 0, 0, 0, 0.0)
 
 
+def shuffled_rows(plan):
+    written, below = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(below.apply(i)) for i in range(below.size()))
+
+
+def test_tickets_with_several_rows_count_once_in_each_group(spark):
+    day = dt.datetime(2024, 5, 17)
+    ids = [None, None, "", "copied", "copied", "moved", "moved", "moved", *map(str, range(500))]
+    rows = [(t, day if t != "" else None, None, "Ann", ["High", None, "Low"][i % 3] if t != "copied" else "Low", 1, None, "Chat", "Open")
+            for i, t in enumerate(ids)]
+    tickets = spark.createDataFrame(rows, SUPPORT_TICKETS)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cube = cubes.ticket_report_cube(tickets)
+        found = {tuple(r[:6]): (r.tickets, r.distinct_tickets) for r in cube.collect()}
+        assert shuffled_rows(cube._jdf.queryExecution().executedPlan()) < 4 * len(rows)  # not one for each ticket and subset
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    expected = {}
+    for t, created, _, agent, priority, _, category, channel, _ in rows:
+        values = dict(zip(cubes.DIMENSIONS, (created and dt.date(2024, 5, 1), agent, category, channel, priority)))
+        for bits in range(32):
+            inside = [d for i, d in enumerate(cubes.DIMENSIONS) if bits >> i & 1]
+            group = (",".join(inside), *(values[d] if d in inside else None for d in cubes.DIMENSIONS))
+            expected.setdefault(group, []).append(t)
+    assert found == {g: (len(ts), len({*ts} - {None})) for g, ts in expected.items()}
+
+
 def test_files_read_in_splits_clean_alike(spark, scratch):
     d = H.tables_dir("sf0.01")
     uploads = read_table(spark, d, "log_files")
