Embedding groups: sort the last join by hashes of the vectors

Symptom: in op2_embedding_groups, the tasks that hand each vector its group ran far longer than all others: 12 of 31 task seconds for 10,256 vectors, the median task 1.5 s.
Evidence: the join sorts both sides by whole vectors, and each comparison normalises all components of both.
Fix: both sides are sorted by a hash of the vector first; vectors are compared only where hashes are equal. Joins by other keys than arrays stay as they are.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 355 -> 280 s, shuffle 0.89 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2638 -> 1796 s, shuffle 29.26 -> 29.39 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 0.6 GB of input CPU 740 -> 609 s, shuffle 2.88 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 1980 -> 705 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from casewise.session import materialize
 
@@ -20,8 +21,13 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> D
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     right = lookup.withColumn("salt", salts).withColumnsRenamed({key: "lookup_key", "salt": "lookup_salt"})
     left = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)).cast("int"))
-    return (left.join(right, F.col(key).eqNullSafe(F.col("lookup_key")) & (F.col("salt") == F.col("lookup_salt")),
-                      "left").drop("salt", "lookup_key", "lookup_salt"))
+    same = F.col(key).eqNullSafe(F.col("lookup_key")) & (F.col("salt") == F.col("lookup_salt"))
+    if isinstance(rows.schema[key].dataType, ArrayType):
+        # Arrays are slow to compare: both sides are sorted by their hashes, and only equal ones need it.
+        left = left.withColumn("hash", F.xxhash64(key))
+        right = right.withColumn("lookup_hash", F.xxhash64("lookup_key"))
+        same = (F.col("hash") == F.col("lookup_hash")) & same
+    return left.join(right, same, "left").drop("hash", "salt", "lookup_hash", "lookup_key", "lookup_salt")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

@@ -116,6 +116,16 @@ def test_near_vectors_with_a_common_direction_are_found(spark, common):
     assert len(expected) >= 300 and found <= expected and len(found) >= 0.995 * len(expected)
 
 
+def test_spread_rows_find_arrays_by_their_hashes(spark):
+    rows = spark.createDataFrame([(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [-0.0, 1.0]), (3, None), (4, []), (5, [float("nan")]), (6, [2.0])],
+                                 "n long, v array<float>")
+    lookup = spark.createDataFrame([([0.0, 1.0], "a"), (None, "b"), ([], "c"), ([float("nan")], "d")], "v array<float>, name string")
+    joined = grouping.spread_join(rows, lookup, "v", "n")
+    assert joined.columns == ["n", "v", "name"]
+    assert sorted((r.n, r.name) for r in joined.collect()) == [(1, "a"), (2, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "d"), (6, None)]
+    assert "lookup_hash" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_vectors_of_each_length_link(spark):
     vectors = [[1.0, 2.0, 3.0]] * 3 + [[1.0, 0.0], [1.0, 0.0], [1.0, 0.01], [0.0, 1.0]]
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
