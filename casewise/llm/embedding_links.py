Embedding groups: spread the pairs of a large group over tasks

Symptom: in op2_embedding_groups, with one large group of near vectors, a single task made 474,069 of the 539,527 candidate pairs.
Evidence: near vectors share many places of the lookup tables, but every pair was counted at the first chunk's own value, which is the same for the whole group.
Fix: where the values are equal, the ids of a pair choose at which of the shared places it counts. The pairs are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 355 -> 280 s, shuffle 0.89 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2638 -> 1796 s, shuffle 29.26 -> 29.39 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 0.6 GB of input CPU 740 -> 609 s, shuffle 2.88 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 1980 -> 705 MB.

@@ -131,16 +131,17 @@ def _candidates(lookup: DataFrame, bits: int, most: int) -> DataFrame:
     left = lookup.withColumnsRenamed({"id": "a", "code": "code_a"})
     right = lookup.withColumnsRenamed({"id": "b", "code": "code_b"})
     differing = F.col("code_a").bitwiseXOR(F.col("code_b"))
-    in_chunk = lambda column, at: F.shiftrightunsigned(column, at * width).bitwiseAND(F.lit((1 << width) - 1))
+    in_chunk = lambda column, at: F.call_function("shiftrightunsigned", column, at * width).bitwiseAND(F.lit((1 << width) - 1))
     earlier = F.lit(False)
     for at in range(CHUNKS - 1):
-        earlier = earlier | ((F.col("chunk") > at) & (F.bit_count(in_chunk(differing, at)) <= 2))
-    here, own = F.lit(None).cast("long"), F.lit(None).cast("long")
-    for at in range(CHUNKS):
-        here = F.when(F.col("chunk") == at, in_chunk(differing, at)).otherwise(here)
-        own = F.when(F.col("chunk") == at, in_chunk(F.col("code_a"), at)).otherwise(own)
-    # Two values up to two bits apart share several neighbours; the pair counts at one of them.
-    meeting = F.when(F.bit_count(here) == 2, own.bitwiseXOR(here.bitwiseAND(-here))).otherwise(own)
+        earlier = earlier | ((F.col("chunk") > at) & (F.bit_count(in_chunk(differing, F.lit(at))) <= 2))
+    here, own = in_chunk(differing, F.col("chunk")), in_chunk(F.col("code_a"), F.col("chunk"))
+    # Two values up to two bits apart share several neighbours; the pair counts at one of them. Equal values share all:
+    # there the ids choose, so that the pairs of a large group of near vectors come from many tasks, not from one.
+    place = F.pmod(F.xxhash64("a", "b"), F.lit(width + 1)).cast("int")
+    chosen = F.call_function("shiftleft", F.lit(1).cast("long"), place).bitwiseAND(F.lit((1 << width) - 1))
+    meeting = (F.when(here == 0, own.bitwiseXOR(chosen))
+               .when(F.bit_count(here) == 2, own.bitwiseXOR(here.bitwiseAND(-here))).otherwise(own))
     return (left.join(right, ["chunk", "value"])
             .where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= most)
                    & ~earlier & (F.col("value") == meeting))

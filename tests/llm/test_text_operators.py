@@ -116,6 +116,29 @@ def test_near_vectors_with_a_common_direction_are_found(spark, common):
     assert len(expected) >= 300 and found <= expected and len(found) >= 0.995 * len(expected)
 
 
+def test_pairs_of_a_large_group_come_from_many_tasks(spark):
+    draw = np.random.default_rng(3)
+    vectors = np.concatenate([np.repeat(draw.normal(size=(1, 16)), 60, axis=0), draw.normal(size=(60, 16))])
+    mean, projection = embedding_links.learn_rotation(vectors)
+    width = -(-projection.shape[1] // embedding_links.CHUNKS)
+    codes = embedding_links._codes(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), mean, projection).view(np.uint64)
+    expected = sorted((a, b) for a in range(120) for b in range(a + 1, 120)
+                      if min((int(codes[a] ^ codes[b]) >> at * width & (1 << width) - 1).bit_count() for at in range(4)) <= 2)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    lookup = embedding_links._lookup_rows(table, mean, projection)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = embedding_links._candidates(lookup, projection.shape[1], 64).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.a, r.b) for r in found) == expected
+    assert len({r.task for r in found if r.b < 60}) > 3
+
+
 def test_spread_rows_find_arrays_by_their_hashes(spark):
     rows = spark.createDataFrame([(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [-0.0, 1.0]), (3, None), (4, []), (5, [float("nan")]), (6, [2.0])],
                                  "n long, v array<float>")
