Spelling variants: compare the letters of two words before the words

Symptom: op11_spelling_variants used 960 CPU seconds per input GB, and one join took 268 task seconds.
Evidence: words that share a rare gram were compared sign by sign, although most of them differ in many letters.
Fix: each word carries the set of its letters; words whose sets differ in more than two places are left out before they are compared. The pairs found are the same.
Effect: at 0.6 GB of input CPU 921 -> 748 s, shuffle 1.05 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.83 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5102 -> 3608 s, shuffle 5.69 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 7.08 GB, longest task 86 -> 35 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 0.6 GB of input CPU 497 -> 477 s, shuffle 0.39 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -5,7 +5,8 @@ holds the grams that start at many places; elsewhere a gram grows, sign by sign,
 until it is rare, so every word is written as one gram for each of its places.
 One changed sign touches only the grams over it. The largest number it can touch
 is the word's bound: near words share one of their rarest grams, one more than
-that bound. Only words that meet in those lists are compared sign by sign.
+that bound. Only words that meet in those lists and have nearly the same letters
+are compared sign by sign.
 """
 
 from __future__ import annotations
@@ -90,6 +91,14 @@ def rarest_grams(word: str, frequent: dict[str, int], longest: int) -> list[tupl
     return [(key, at) for _, _, key, at in sorted(keyed, key=lambda k: k[:3])[:bound + 1]]
 
 
+def letter_set(word: str) -> int:
+    """The signs of a word as a set of bits, in any order and number. One changed sign changes two bits at most."""
+    bits = 0
+    for sign in set(word):
+        bits |= 1 << ord(sign) % 31
+    return bits
+
+
 def near_words(words: DataFrame, least_length: int) -> DataFrame:
     """Pairs of distinct ``word`` values (``a`` < ``b``) that differ by one inserted, deleted or replaced sign."""
     if least_length < SHORTEST_GRAM:
@@ -99,16 +108,18 @@ def near_words(words: DataFrame, least_length: int) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(gram, at, word) for word in batch.column(0).to_pylist()
+            rows = [(gram, at, letters, word) for word in batch.column(0).to_pylist() for letters in [letter_set(word)]
                     for gram, at in rarest_grams(word, sent.value, longest)]
-            grams, places, found = zip(*rows) if rows else ((), (), ())
+            grams, places, sets, found = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams, pa.string()), pa.array(places, pa.int32()), pa.array(found, pa.string())],
-                ["gram", "place", "word"])
+                [pa.array(grams, pa.string()), pa.array(places, pa.int32()), pa.array(sets, pa.int32()),
+                 pa.array(found, pa.string())], ["gram", "place", "letters", "word"])
 
-    lists = stored(words.select("word").mapInArrow(listed, "gram string, place int, word string"), "gram-lists")
+    lists = stored(words.select("word").mapInArrow(listed, "gram string, place int, letters int, word string"), "gram-lists")
     a, b = lists.alias("a"), lists.alias("b")
-    close = ((F.col("a.gram") == F.col("b.gram")) & (F.col("a.word") < F.col("b.word"))
+    # Comparing two words takes far longer than comparing their letters, which tells most of them apart.
+    close = ((F.col("a.gram") == F.col("b.gram")) & (F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2)
+             & (F.col("a.word") < F.col("b.word"))
              & F.coalesce(F.abs(F.col("a.place") - F.col("b.place")) <= 1, F.lit(True))
              & (F.abs(F.char_length("a.word") - F.char_length("b.word")) <= 1)
              & (F.levenshtein("a.word", "b.word", 1) == 1))

@@ -63,3 +63,17 @@ def test_words_of_texts(spark):
     assert spelling.spelling_variants(docs.select(F.col("text").alias("word")).limit(0)).count() == 0
     with pytest.raises(ValueError):
         spelling.spelling_variants(docs.select(F.col("text").alias("word")), 1)
+
+
+def test_letters_are_compared_before_words(spark):
+    draw = np.random.default_rng(1)
+    for _ in range(300):
+        word = "".join(draw.choice(SYLLABLES, draw.integers(2, 7)))
+        at, sign = int(draw.integers(0, len(word))), str(draw.choice(list("abzéß")))
+        for near in (word[:at] + word[at + 1:], word[:at] + sign + word[at:], word[:at] + sign + word[at + 1:]):
+            assert (spelling.letter_set(word) ^ spelling.letter_set(near)).bit_count() <= 2
+    words = spark.createDataFrame([("grammar",), ("grammer",), ("hammers",)], "word string")
+    pairs = spelling.near_words(words, 7)
+    assert [tuple(r) for r in pairs.collect()] == [("grammar", "grammer")]
+    condition = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < condition.find("bit_count") < condition.find("levenshtein")
